@@ -14,9 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "omnisales") -> SparkSession:
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "omnisales", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session tuned for small data: AQE on, UI off, UTC clock."""
-    return (
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
@@ -27,22 +29,32 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "16g")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job tables, set up on first use."""
+    """The shared folder for checkpoints and job tables.
+
+    It is the session's ``spark.checkpoint.dir``. Only a session that names
+    none (a local run) gets a fresh folder of its own.
+    """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if sc.getCheckpointDir() is None:
+    current = sc.getCheckpointDir()
+    if current is None:
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured:
+            try:
+                configured = spark.conf.get("spark.checkpoint.dir", None)
+            except Exception:
+                configured = None
         if not configured:
             configured = tempfile.mkdtemp(prefix="omnisales-")
-            spark.conf.set("spark.checkpoint.dir", configured)
         sc.setCheckpointDir(configured)
-    if not configured:
-        configured = sc.getCheckpointDir()
-    return configured.rstrip("/")
+        current = sc.getCheckpointDir() or configured
+    return current.rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:

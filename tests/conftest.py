@@ -19,9 +19,11 @@ from omnisales.session import local_session  # noqa: E402
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(cores=8, shuffle_partitions=8, app="omnisales-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="omnisales-test-ckpt-"))
+    s = local_session(
+        cores=8, shuffle_partitions=8, app="omnisales-tests",
+        checkpoint_dir=tempfile.mkdtemp(prefix="omnisales-test-ckpt-"),
+    )
+    s.sparkContext.setLogLevel("ERROR")
     yield s
 
 
