@@ -210,6 +210,21 @@ FROM completed_sales f LEFT JOIN dim c ON f.customer_id = c.customer_id
 GROUP BY 1
 """
 
+FACT_SALES_SQL = """
+SELECT transaction_id, channel_id, customer_id, product_id, sale_date, sale_hour, quantity, unit_price, revenue,
+       transaction_status, location
+FROM fact_sales
+"""
+
+DIM_DATE_SQL = """
+SELECT d AS sale_date, CAST(year(d) AS BIGINT) AS year, CAST(month(d) AS BIGINT) AS month, strftime(d, '%B') AS month_name,
+       CAST(strftime(d, '%U') AS BIGINT) AS week_number, CAST(dayofweek(d) + 1 AS BIGINT) AS day_of_week,
+       strftime(d, '%A') AS day_name, coalesce(dayofweek(d) IN (0, 6), FALSE) AS is_weekend
+FROM (SELECT CAST({online_time} AS DATE) AS d FROM online_orders
+      UNION SELECT CAST({store_time} AS DATE) FROM pos_transactions)
+ORDER BY sale_date NULLS FIRST
+"""
+
 CHECK_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM fact_sales"
 
 CHECK_CHANNEL_TOTALS_SQL = """
@@ -228,7 +243,14 @@ def _with_mean(sql: str, cents: str, count: str) -> str:
 
 def reference_sql() -> dict[str, str]:
     """DuckDB reference SQL of the reports and checks (bodies over ``fact_sales``)."""
+    from omnisales.sqlcheck import sale_time_sql
+
+    dim_date = DIM_DATE_SQL.replace("{online_time}", sale_time_sql("order_date")).replace(
+        "{store_time}", sale_time_sql("transaction_date")
+    )
     return {
+        "fact_sales": FACT_SALES_SQL,
+        "dim_date": dim_date,
         "v_revenue_by_channel": _with_mean(V_REVENUE_BY_CHANNEL_SQL, "sum(f.revenue_cents)", "count(f.revenue_cents)"),
         "v_top_products": _with_mean(V_TOP_PRODUCTS_SQL, "sum(f.unit_price_cents)", "count(f.unit_price_cents)"),
         "v_sales_by_weekday": V_SALES_BY_WEEKDAY_SQL,

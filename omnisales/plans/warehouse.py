@@ -431,7 +431,7 @@ def infer_csv_schema(spark: SparkSession, path: str, table_name: str) -> DataFra
         per_col.append(F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), kind.alias("inferred_type")))
     exploded = stats.select(F.explode(F.array(*per_col)).alias("c"))
     return exploded.select(
-        F.lit(table_name).alias("table_name"), "c.column_name", F.col("c.position").cast("int"), "c.inferred_type"
+        F.lit(table_name).alias("table_name"), "c.column_name", F.col("c.position").cast("int").alias("position"), "c.inferred_type"
     )
 
 
