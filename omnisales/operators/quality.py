@@ -163,6 +163,11 @@ def header_line_reconciliation(orders: DataFrame, pos: DataFrame, items: DataFra
 
 def header_arrivals(orders: DataFrame, pos: DataFrame) -> DataFrame:
     """Distinct header rows of both tables as (channel, id, sale_time, received_at)."""
+    return header_arrivals_of(orders, pos).distinct()
+
+
+def header_arrivals_of(orders: DataFrame, pos: DataFrame) -> DataFrame:
+    """Header rows of both tables as (channel, id, sale_time, received_at), repeats kept."""
     on = orders.select(
         F.lit(ONLINE).alias("channel"), F.col("order_id").alias("id"),
         cal.sale_time("order_date").alias("sale_time"), "received_at",
