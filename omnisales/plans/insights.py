@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omnisales.operators import baskets, identities
+from omnisales.operators import baskets, identities, models
 from omnisales.sources.raw import RawTables
 
 
@@ -30,3 +30,18 @@ def product_co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.resolve_customer_identities(RawTables(spark, data_dir).customers)
+
+
+def refund_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refund probability of every current online order; the holdout AUC is logged."""
+    t = RawTables(spark, data_dir)
+    scores, _ = models.refund_risk_model(t.online_orders, t.order_items, t.customers)
+    return scores
+
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_clusters(RawTables(spark, data_dir).fact)
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.daily_revenue_forecast(RawTables(spark, data_dir).fact)
