@@ -40,10 +40,21 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Point a catalog table name at a Parquet folder, replacing an earlier one."""
+def register_table(
+    spark: SparkSession, name: str, path: str, schema: T.StructType | None = None, partition_by: str | None = None
+) -> None:
+    """Point a catalog table name at a Parquet folder, replacing an earlier one.
+
+    With a schema the table is declared rather than inferred, so an empty
+    folder (an empty table) registers too.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    if schema is None:
+        spark.catalog.createTable(name, path=path, source="parquet")
+        return
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{path}'")
 
 
 def replace_table(df: DataFrame, name: str, root: str, partition_by: str | None = None) -> str:
@@ -51,7 +62,10 @@ def replace_table(df: DataFrame, name: str, root: str, partition_by: str | None
     short = name.split(".")[-1]
     path = f"{root.rstrip('/')}/{short}/{uuid.uuid4().hex[:12]}"
     write_parquet(df, path, partition_by)
-    register_table(df.sparkSession, name, path)
+    schema = df.schema
+    if partition_by:
+        schema = T.StructType([f for f in schema.fields if f.name != partition_by] + [schema[partition_by]])
+    register_table(df.sparkSession, name, path, schema, partition_by)
     if partition_by:
         df.sparkSession.sql(f"MSCK REPAIR TABLE {name}")
     return path
