@@ -7,14 +7,11 @@ environment variable ``TEST_DATA_DIR``; tests that read data skip without it.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from omnisales.session import local_session  # noqa: E402
+from omnisales.session import local_session
 
 
 @pytest.fixture(scope="session")
