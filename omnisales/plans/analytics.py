@@ -41,6 +41,10 @@ def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.purchase_gaps(_fact(spark, data_dir))
 
 
+def customer_churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_churn_flags(_fact(spark, data_dir))
+
+
 def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     return products.unsold_products(t.fact, t.products)
