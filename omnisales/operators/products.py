@@ -77,6 +77,47 @@ def revenue_by_category_month(fact: DataFrame, products: DataFrame) -> DataFrame
     ).orderBy("category", "year", "month")
 
 
+# Below this variance of log prices the prices count as unchanged and no slope is fitted.
+PRICE_VARIANCE_FLOOR = 1e-12
+
+
+def category_channel_price_elasticity(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly units and average unit price per category and channel, with a price elasticity.
+
+    Per category, channel and month: completed units, revenue and the average
+    unit price paid (revenue over units). The elasticity of a category in a
+    channel is the least-squares slope of log units on log average price over
+    its months with positive units and revenue; it is null with fewer than two
+    such months or no change in price. Sales are summed per product, channel and
+    month before the catalog join, so the join sees one row per product and
+    month whatever the number of lines.
+    """
+    sales = completed_sales(fact).where(F.col("sale_date").isNotNull())
+    per_product = sales.groupBy("product_id", "channel_id", cal.month_start("sale_date").alias("_month")).agg(
+        F.sum("quantity").alias("_units"), money.sum_money("revenue").alias("_cents")
+    )
+    joined = per_product.join(_category_pairs(products), "product_id")
+    monthly = joined.groupBy("category", "channel_id", "_month").agg(
+        F.sum("_units").alias("units"), F.sum("_cents").alias("_cents")
+    )
+    price = money.from_cents("_cents") / F.col("units")
+    monthly = monthly.withColumn("avg_unit_price", F.when(F.col("units") > 0, price))
+    usable = (F.col("units") > 0) & (F.col("_cents") > 0)
+    log_units = F.when(usable, F.log(F.col("units").cast("double")))
+    log_price = F.when(usable, F.log("avg_unit_price"))
+    fit = monthly.groupBy("category", "channel_id").agg(
+        F.regr_slope(log_units, log_price).alias("_slope"),
+        F.count(log_price).alias("_n"),
+        F.var_pop(log_price).alias("_var"),
+    )
+    defined = (F.col("_n") >= 2) & (F.col("_var") > F.lit(PRICE_VARIANCE_FLOOR))
+    slope = fit.select("category", "channel_id", F.when(defined, F.col("_slope")).alias("elasticity"))
+    return monthly.join(slope, ["category", "channel_id"]).select(
+        "category", "channel_id", cal.year_of("_month").alias("year"), cal.month_of("_month").alias("month"),
+        "units", money.from_cents("_cents").alias("revenue"), "avg_unit_price", "elasticity",
+    )
+
+
 UNSOLD_PRODUCTS_SQL = """
 SELECT product_id, count(DISTINCT channel) AS channel_count
 FROM products WHERE product_id IS NOT NULL
@@ -115,10 +156,29 @@ WHERE f.sale_date IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+CATEGORY_CHANNEL_PRICE_ELASTICITY_SQL = """
+WITH cp AS (SELECT DISTINCT product_id, category FROM products WHERE product_id IS NOT NULL),
+m AS (SELECT cp.category, s.channel_id, date_trunc('month', s.sale_date) AS mo,
+             sum(s.quantity) AS units, sum(s.revenue_cents) AS cents
+      FROM completed_sales s JOIN cp ON cp.product_id = s.product_id
+      WHERE s.sale_date IS NOT NULL GROUP BY 1, 2, 3),
+p AS (SELECT *, CASE WHEN units > 0 THEN (cents / 100.0) / units END AS avg_unit_price FROM m),
+u AS (SELECT category, channel_id, ln(units) AS y, ln(avg_unit_price) AS x FROM p WHERE units > 0 AND cents > 0),
+f AS (SELECT category, channel_id, regr_slope(y, x) AS slope, count(x) AS n, var_pop(x) AS v FROM u GROUP BY 1, 2),
+e AS (SELECT k.category, k.channel_id, CASE WHEN f.n >= 2 AND f.v > 1e-12 THEN f.slope END AS elasticity
+      FROM (SELECT DISTINCT category, channel_id FROM p) k
+      LEFT JOIN f ON f.category = k.category AND f.channel_id = k.channel_id)
+SELECT p.category, p.channel_id, year(p.mo) AS year, month(p.mo) AS month, CAST(p.units AS BIGINT) AS units,
+       CAST(p.cents AS DOUBLE) / 100 AS revenue, p.avg_unit_price, e.elasticity
+FROM p JOIN e USING (category, channel_id)
+"""
+
+
 def reference_sql() -> dict[str, str]:
     return {
         "unsold_products": UNSOLD_PRODUCTS_SQL,
         "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY_SQL,
         "top_products_by_month": TOP_PRODUCTS_BY_MONTH_SQL,
         "revenue_by_category_month": REVENUE_BY_CATEGORY_MONTH_SQL,
+        "category_channel_price_elasticity": CATEGORY_CHANNEL_PRICE_ELASTICITY_SQL,
     }

@@ -64,6 +64,11 @@ def revenue_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.revenue_by_category_month(t.fact, t.products)
 
 
+def category_channel_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return products.category_channel_price_elasticity(t.fact, t.products)
+
+
 def daily_revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.daily_revenue_by_channel(_fact(spark, data_dir))
 
