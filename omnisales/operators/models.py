@@ -3,6 +3,9 @@
 Features are built with DataFrame aggregations (per order, per customer, per
 day) and fed to Spark ML estimators, which train on the executors; nothing
 is collected to the driver but model coefficients and one evaluation metric.
+Feature tables are checkpointed once, because fitting the indexers, encoder,
+scaler and estimator and then scoring each read them again; without it every
+pass would redo the version merge, the line aggregates and their joins.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from omnisales.operators import timeseries
 from omnisales.operators.customers import buyers
 from omnisales.operators.star import ONLINE, STORE
 from omnisales.operators.upserts import latest_versions
+from omnisales.session import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +100,7 @@ def refund_risk_model(
     Returns the scores (order_id, label, refund_probability) and the area under
     the ROC curve on the orders sold from ``train_before`` on.
     """
-    feats = refund_features(orders, items, customers)
+    feats = checkpoint(refund_features(orders, items, customers))
     train = feats.where(F.col("sale_time") < F.lit(train_before))
     model = _refund_pipeline().fit(train)
     scored = model.transform(feats).select(
@@ -137,7 +141,7 @@ def customer_features(fact: DataFrame) -> DataFrame:
 
 def customer_clusters(fact: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int = 42) -> DataFrame:
     """K-means groups of buyers on standardized recency, frequency, basket value and channel mix."""
-    feats = customer_features(fact)
+    feats = checkpoint(customer_features(fact))
     cols = ["recency_days", "frequency", "avg_basket_value", "online_share"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="_raw"),
