@@ -17,12 +17,13 @@ follow one another under one anchor form a run.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from omnisales.llm.corpus import read_table
 from omnisales.llm.suffix_arrays import shared_prefixes, suffix_array
@@ -275,8 +276,8 @@ def remaining(data: bytes, repeats: list[dict[str, int]] | None) -> tuple[bytes,
     return b"".join([*kept, data[end:]]), spans
 
 
-def drop_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the byte counts ``n_bytes`` and ``n_removed``, ``n_spans`` and the ``kept`` bytes of every document.
+def drop_repeats(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns named in ``carry``, the byte counts ``n_bytes`` and ``n_removed``, ``n_spans`` and the ``kept`` bytes of every document.
 
     Null and empty texts have no bytes. A cut can fall inside a character, so
     ``kept`` is binary.
@@ -285,18 +286,22 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids, texts, found = (c.to_pylist() for c in batch.columns)
+            texts, found = (c.to_pylist() for c in batch.columns[:2])
             data = [(t or "").encode() for t in texts]
             kept, spans = zip(*map(remaining, data, found)) if data else ((), ())
             sizes = [len(d) for d in data]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()), pa.array(sizes, pa.int64()),
+                [*batch.columns[2:], pa.array(sizes, pa.int64()),
                  pa.array([n - len(k) for n, k in zip(sizes, kept)], pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+                names=[*batch.schema.names[2:], "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    joined = docs.select("doc_id", "text").join(repeats, "doc_id", "left").select("doc_id", "text", "repeats")
-    return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    own = docs.select("doc_id", "text", *carry)
+    joined = own.join(repeats, "doc_id", "left").select("text", "repeats", "doc_id", *carry)
+    schema = StructType(joined.schema.fields[2:])
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        schema = schema.add(name, LongType())
+    return joined.mapInArrow(cut, schema.add("kept", BinaryType()))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
