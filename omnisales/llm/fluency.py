@@ -14,14 +14,16 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnisales.llm.corpus import read_table
+from omnisales.llm.corpus import map_texts, read_table
+from omnisales.session import checkpoint
 
 CLASSES = 128
 FREQUENT = 95  # class 0 is the edge of a text; the rest are word endings
@@ -31,7 +33,8 @@ MASK_EVERY = 7
 ROUNDS = 2
 RATE = 0.05
 BATCH = 1024
-CHUNK = 8192
+CHUNK = 2048
+LARGEST_SCORE = 80.0
 KNOWN_WORDS = 500_000
 
 Network = list[np.ndarray]
@@ -73,15 +76,22 @@ class WordClasses(dict):
         return found
 
 
-def joined_classes(texts: list[str | None], classes: WordClasses) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word classes of several texts in one array, with edges between them; the places of words; words per text."""
-    words = [(t or "").split() for t in texts]
-    lengths = np.array([len(w) for w in words], np.int64)
-    values = np.fromiter((classes[w] for text in words for w in text), np.intp, int(lengths.sum()))
-    places = np.arange(len(values)) + 2 * np.repeat(np.arange(1, len(words) + 1), lengths)
-    line = np.zeros(len(values) + 2 * len(words) + 2, np.intp)
-    line[places] = values
-    return line, places, lengths
+def encode_words(docs: DataFrame, frequent: list[str]) -> DataFrame:
+    """``doc_id`` and the class of every word of its text, one byte each."""
+
+    def make() -> Callable[[Any, str | None], Iterator[tuple]]:
+        classes = WordClasses(frequent)
+        return lambda doc_id, text: [(doc_id, bytes(map(classes.__getitem__, (text or "").split())))]
+
+    schema = pa.schema([("doc_id", pa.int64()), ("words", pa.binary())])
+    return map_texts(docs, ["doc_id", "text"], "doc_id long, words binary", schema, make)
+
+
+def join_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The word classes of several texts in one array, with edges around each, and the places of the words."""
+    edge = b"\0\0"
+    line = np.frombuffer(edge + edge.join(texts) + edge, np.uint8).astype(np.intp)
+    return line, np.flatnonzero(line)
 
 
 def new_network() -> Network:
@@ -92,32 +102,34 @@ def new_network() -> Network:
 
 
 def _hidden(network: Network, line: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return np.tanh(sum(network[0][k][line[places + step]] for k, step in enumerate(NEIGHBOURS)))
-
-
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    return scores
+    total = network[0][0].take(line[places + NEIGHBOURS[0]], axis=0)
+    for weights, step in zip(network[0][1:], NEIGHBOURS[1:]):
+        total += weights.take(line[places + step], axis=0)
+    return np.tanh(total, out=total)
 
 
 def log_probabilities(network: Network, line: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The log-probability of the word at every place, given its neighbours."""
     out = np.empty(len(places), np.float32)
+    ones, room = np.ones(CLASSES, np.float32), np.empty((CHUNK, CLASSES), np.float32)
+    # Hidden values lie between -1 and 1, so this keeps every score from overflowing without a look at each row.
+    highest = float((np.abs(network[1]).sum(axis=0) + network[2]).max())
+    biases = network[2] - max(0.0, highest - LARGEST_SCORE)
     for i in range(0, len(places), CHUNK):
         at = places[i : i + CHUNK]
-        scores = _hidden(network, line, at) @ network[1] + network[2]
+        scores = np.matmul(_hidden(network, line, at), network[1], out=room[: len(at)])
+        scores += biases
         own = scores[np.arange(len(at)), line[at]]
-        top = scores.max(axis=1)
-        scores -= top[:, None]
-        out[i : i + CHUNK] = own - top - np.log(np.exp(scores, out=scores).sum(axis=1))
+        out[i : i + CHUNK] = own - np.log(np.exp(scores, out=scores) @ ones)
     return out
 
 
 def train_step(network: Network, squares: Network, line: np.ndarray, places: np.ndarray) -> None:
     """Improve the network in place on a batch of masked words."""
     hidden = _hidden(network, line, places)
-    error = np.exp(_log_softmax(hidden @ network[1] + network[2]))
+    error = hidden @ network[1] + network[2]
+    error = np.exp(error - error.max(axis=1, keepdims=True))
+    error /= error.sum(axis=1, keepdims=True)
     error[np.arange(len(places)), line[places]] -= 1
     error /= len(places)
     back = (error @ network[1].T) * (1 - hidden**2)
@@ -128,14 +140,14 @@ def train_step(network: Network, squares: Network, line: np.ndarray, places: np.
         weights -= RATE * slope / (np.sqrt(square) + 1e-6)
 
 
-def train_round(docs: DataFrame, frequent: list[str], network: Network, turn: int) -> Network:
-    """One pass over all texts: the average of the networks that the tasks arrive at."""
+def train_round(encoded: DataFrame, network: Network, turn: int) -> Network:
+    """One pass over all encoded texts: the average of the networks that the tasks arrive at."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, own, examples = WordClasses(frequent), [w.copy() for w in network], 0
+        own, examples = [w.copy() for w in network], 0
         squares = [np.zeros_like(w) for w in own]
         for batch in batches:
-            line, places, _ = joined_classes(batch.column(0).to_pylist(), classes)
+            line, places = join_texts(batch.column(0).to_pylist())
             masked = np.random.default_rng(turn).permutation(places[turn::MASK_EVERY])
             for i in range(0, len(masked), BATCH):
                 train_step(own, squares, line, masked[i : i + BATCH])
@@ -144,7 +156,7 @@ def train_round(docs: DataFrame, frequent: list[str], network: Network, turn: in
             weights = np.concatenate([w.ravel() for w in own]).astype(np.float64)
             yield pa.RecordBatch.from_pydict({"i": np.arange(len(weights)), "total": weights * examples, "n": np.full(len(weights), examples)})
 
-    found = docs.select("text").mapInArrow(learn, "i long, total double, n long")
+    found = encoded.select("words").mapInArrow(learn, "i long, total double, n long")
     rows = found.groupBy("i").agg((F.sum("total") / F.sum("n")).alias("w")).orderBy("i").select("w").toPandas()
     if rows.empty:
         return network
@@ -152,34 +164,37 @@ def train_round(docs: DataFrame, frequent: list[str], network: Network, turn: in
     return [part.reshape(w.shape) for part, w in zip(parts, network)]
 
 
-def train_network(docs: DataFrame) -> tuple[list[str], Network]:
-    """The frequent words and the network, learned from all texts."""
-    frequent, network = frequent_words(docs), new_network()
+def train_network(encoded: DataFrame) -> Network:
+    """The network that all encoded texts teach."""
+    network = new_network()
     for turn in range(ROUNDS):
-        network = train_round(docs, frequent, network, turn)
-    return frequent, network
+        network = train_round(encoded, network, turn)
+    return network
 
 
-def score_fluency(docs: DataFrame, frequent: list[str], network: Network) -> DataFrame:
+def score_fluency(encoded: DataFrame, network: Network) -> DataFrame:
     """``doc_id``, ``n_words``, the summed ``log_probability`` and its ``mean`` per word.
 
     Texts without words have the sum 0 and no mean.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = WordClasses(frequent)
         for batch in batches:
-            line, places, lengths = joined_classes(batch.column(1).to_pylist(), classes)
-            totals = np.append(0.0, np.cumsum(log_probabilities(network, line, places), dtype=np.float64))
+            texts = batch.column(1).to_pylist()
+            lengths = np.array([len(t) for t in texts], np.int64)
+            totals = np.append(0.0, np.cumsum(log_probabilities(network, *join_texts(texts)), dtype=np.float64))
             ends = np.cumsum(lengths)
             sums = totals[ends] - totals[ends - lengths]
             means = pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(lengths), pa.array(sums), means], names=["doc_id", "n_words", "log_probability", "mean"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(lengths), pa.array(sums), means], names=["doc_id", "n_words", "log_probability", "mean"]
+            )
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_words long, log_probability double, mean double")
+    return encoded.select("doc_id", "words").mapInArrow(score, "doc_id long, n_words long, log_probability double, mean double")
 
 
 def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from all documents, and score all documents."""
     documents = read_table(spark, data_dir, "documents")
-    return score_fluency(documents, *train_network(documents))
+    encoded = checkpoint(encode_words(documents, frequent_words(documents)))
+    return score_fluency(encoded, train_network(encoded))
