@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The one accepted sale-time layout, yyyy-MM-dd HH:mm:ss, as a regular expression.
-SALE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+SALE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,7 +22,7 @@ def sale_time(text: Column | str) -> Column:
     """Parse sale-time text into ``timestamp_ntz``.
 
     The text is trimmed of blanks and must read exactly ``yyyy-MM-dd HH:mm:ss``;
-    any other layout or an impossible value (month 13, 30 February, hour 24)
+    any other layout or an impossible value (month 13, 30 February, hour 24, second 60)
     gives null. The parse never raises, whatever the session's ANSI setting.
     """
     t = F.trim(_col(text))

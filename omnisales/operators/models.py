@@ -35,7 +35,6 @@ log = logging.getLogger(__name__)
 TRAIN_BEFORE = _dt.datetime(2025, 7, 1)
 DEFAULT_CLUSTERS = 4
 FORECAST_DAYS = 28
-FORECAST_WEEKS = 8
 
 
 # ----------------------------------------------------------------- refund risk
@@ -155,20 +154,16 @@ def customer_clusters(fact: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int = 42
 # ------------------------------------------------------------------- forecast
 
 
-def daily_revenue_forecast(fact: DataFrame, days: int = FORECAST_DAYS, weeks: int = FORECAST_WEEKS) -> DataFrame:
+def daily_revenue_forecast(fact: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     """Completed revenue per channel for each of the ``days`` days after the last sale day.
 
     A seasonal-naive model: a future day's forecast is the mean revenue of the
-    same weekday over the last ``weeks`` weeks of the zero-filled daily
-    series, with a band of two standard deviations. The series has one row per
+    same weekday in the zero-filled daily series, with a band of two standard deviations. The series has one row per
     channel and day, so the model's input is bounded by the calendar span.
     """
-    series = timeseries.daily_series(fact)
+    series = timeseries.daily_series(fact).fillna(0, ["_cents"])
     bounds = series.agg(F.max("sale_date").alias("_last"))
-    recent = series.join(F.broadcast(bounds), how="inner").where(
-        F.col("sale_date") > F.date_sub("_last", 7 * weeks)
-    )
-    profile = recent.groupBy("channel_id", F.dayofweek("sale_date").alias("_dow")).agg(
+    profile = series.groupBy("channel_id", F.dayofweek("sale_date").alias("_dow")).agg(
         (F.avg("_cents") / F.lit(100.0)).alias("forecast_revenue"),
         (F.stddev_pop("_cents") / F.lit(100.0)).alias("_sd"),
         F.count(F.lit(1)).alias("history_days"),

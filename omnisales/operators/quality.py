@@ -176,7 +176,7 @@ def header_arrivals_of(orders: DataFrame, pos: DataFrame) -> DataFrame:
         F.lit(STORE).alias("channel"), F.col("transaction_id").alias("id"),
         cal.sale_time("transaction_date").alias("sale_time"), "received_at",
     )
-    return on.unionByName(st).distinct()
+    return on.unionByName(st)
 
 
 def arrival_delay_seconds(sale_time: Column, received_at: Column) -> Column:

@@ -12,14 +12,14 @@ import datetime as _dt
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from omnisales.operators import breakdowns, reports, star, upserts
 from omnisales.operators.quality import dedupe_order_items
 from omnisales.plans.star import read_stored_fact
-from omnisales.session import shared_root, work_path
+from omnisales.session import checkpoint, shared_root, work_path
 from omnisales.sources.catalog import create_namespace, replace_table, replace_view, write_parquet
 from omnisales.sources.raw import RawTables
 from omnisales.sources.till_feed import parse_till_feed
@@ -63,7 +63,7 @@ def rebuild_star(
     """Idempotent full refresh: store the four dimensions and the date-partitioned fact,
     publish the four report views, and return (name, kind, num_rows) per object."""
     root = _namespace(spark, namespace)
-    stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
     built = {
         "dim_customers": star.dim_customers(customers, stamp),
         "dim_products": star.dim_products(products, stamp),
@@ -210,27 +210,35 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         t.products,
     ).collect()
     fact = spark.table(f"{WAREHOUSE_NAMESPACE}.fact_sales")
-    totals = reports.check_channel_totals(fact)
+    totals = checkpoint(reports.check_channel_totals(fact))
+    counted = reports.check_row_count(fact).first()[0]
+    if counted != (totals.agg(F.sum("rows")).first()[0] or 0):
+        raise ValueError(f"the fact has {counted} rows, but its channels don't add up to that")
+    first_day, last_day = reports.check_date_range(fact).first()
+    if counted and (first_day is None or last_day is None):
+        raise ValueError("no row of the fact has a sale date")
     dates = fact.groupBy("channel_id").agg(F.min("sale_date").alias("first_sale"), F.max("sale_date").alias("last_sale"))
     return totals.join(dates, "channel_id").select("channel_id", "rows", "revenue", "first_sale", "last_sale")
 
 
 # ----------------------------------------------------------------- CSV exports
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def csv_sink(df: DataFrame, path: str) -> int:
     """Overwrite ``path`` with ``df`` as CSV with a header; returns the rows written.
 
-    An empty input writes nothing. The row count is observed during the write
-    itself, so the data is computed once more only for the emptiness probe.
+    An empty input writes nothing. The rows are computed once, for the count and the file.
     """
-    if df.isEmpty():
-        return 0
-    obs = Observation("rows")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return int(obs.get["n"])
+    rows = checkpoint(df)
+    n = rows.count()
+    if n:
+        rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return n
 
 
 REPORT_SCHEMA = T.StructType([
@@ -315,6 +323,9 @@ RAW_SCHEMAS = {
     ]),
 }
 
+# Stands for quoted empty text while a file is read, so that it stays apart from an empty field, which is null.
+EMPTY_TEXT = "\u0001"
+
 RAW_CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -324,8 +335,12 @@ RAW_CSV_READ_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "timeZone": "UTC",
     "multiLine": "false",
+    "emptyValue": EMPTY_TEXT,
 }
 
+# Columns that exports may leave out; they are null then.
+OPTIONAL_COLUMNS = frozenset({"received_at"})
+
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
     """Column names of a CSV file's header line (only the first line is read)."""
@@ -340,12 +355,20 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     header = csv_header(spark, path)
     by_name = {f.name: f for f in schema.fields}
     unknown = [c for c in header if c not in by_name]
-    missing = [f.name for f in schema.fields if f.name not in header]
+    missing = [f.name for f in schema.fields if f.name not in header and f.name not in OPTIONAL_COLUMNS]
     if unknown or missing:
         raise ValueError(f"{path}: header does not match the schema (unknown {unknown}, missing {missing})")
     file_schema = T.StructType([by_name[c] for c in header])
     df = spark.read.schema(file_schema).options(**RAW_CSV_READ_OPTIONS).csv(path)
-    return df.select(*[f.name for f in schema.fields])
+
+    def column(field: T.StructField) -> Column:
+        if field.name not in header:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        value = F.col(field.name)
+        text = field.dataType == T.StringType()
+        return F.when(value == EMPTY_TEXT, "").otherwise(value).alias(field.name) if text else value
+
+    return df.select(*map(column, schema.fields))
 
 
 LOAD_SCHEMA = T.StructType([

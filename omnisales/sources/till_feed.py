@@ -18,9 +18,9 @@ FEED_COLUMNS = (
     "payment_method", "total_amount", "num_items", "store_location",
 )
 
-# One CSV field after a comma or the line start: a double-quoted field with
+# One CSV field after a comma: a double-quoted field with
 # doubled quotes inside, or a run of characters other than commas.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 WHOLE_PATTERN = r"^[+-]?\d+$"
 BYTE_ORDER_MARK = "\ufeff"
@@ -34,7 +34,8 @@ def clean_line(line: Column, line_no: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The fields of a CSV line: quotes removed from quoted fields, doubled quotes made single."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    # With a comma before the line, every field follows one, so an empty first field counts too.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)

@@ -84,8 +84,8 @@ def test_forecast_equals_seasonal_naive_by_hand(spark, sf0001):
     for channel in (star.ONLINE, star.STORE):
         for ahead in range(1, 29):
             day = last + dt.timedelta(days=ahead)
-            hist = [series[(channel, d)] / 100 for (ch, d) in series
-                    if ch == channel and d > last - dt.timedelta(days=56) and d.weekday() == day.weekday()]
+            hist = [(series[(channel, d)] or 0) / 100 for (ch, d) in series
+                    if ch == channel and d.weekday() == day.weekday()]
             mean, sd = statistics.fmean(hist), statistics.pstdev(hist)
             want[(channel, day)] = (round(mean, 2), round(max(mean - 2 * sd, 0.0), 2), round(mean + 2 * sd, 2),
                                     len(hist))
