@@ -14,7 +14,8 @@ ones by their full sets. Documents with equal sets are one document throughout.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import groupby
 from typing import Any
 
 import numpy as np
@@ -105,6 +106,14 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
     return map_texts(docs, ["doc_id", "text"], "doc_id long, n_shingles long, set_hash binary, signature binary", schema, make)
 
 
+def similar(a: np.ndarray, b: np.ndarray, similarity: int) -> bool:
+    """Whether two sets share at least ``similarity`` percent of their union."""
+    if 100 * min(len(a), len(b)) < similarity * max(len(a), len(b)):
+        return False
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= similarity * (len(a) + len(b) - shared)
+
+
 def confirm_links(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
     texts = docs.select("doc_id", "text")
@@ -115,9 +124,7 @@ def confirm_links(pairs: DataFrame, docs: DataFrame, size: int, similarity: int)
         known = lru_cache(maxsize=64)(lambda text: shingles(text, size, hashes))
 
         def row(a: int, b: int, text_a: str, text_b: str) -> Iterator[tuple]:
-            first, second = known(text_a), shingles(text_b, size, hashes)
-            shared = len(np.intersect1d(first, second, assume_unique=True))
-            if 100 * shared >= similarity * (len(first) + len(second) - shared):
+            if similar(known(text_a), shingles(text_b, size, hashes), similarity):
                 yield a, b
 
         return row
@@ -150,14 +157,15 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Close pairs of different groups within each block of a bucket."""
+def _compare_blocks(lowest: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of each block that are close to one of another group, with these partners."""
     for table in whole_groups(batches, "block", 20_000):
         block, band, side, group, doc_id = (table.column(c).to_numpy() for c in ("block", "band", "side", "group", "doc_id"))
         signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(block), -1)
-        pairs: list[tuple[int, int]] = []
+        rows: list[tuple[int, int, int, list[int]]] = []
         ends = np.append(np.flatnonzero(block[1:] != block[:-1]) + 1, len(block))
         for start, end in zip(np.append(0, ends[:-1]), ends):
+            partners: dict[int, list[int]] = {}
             for i in range(start, end - 1):
                 # Side 0 is compared within itself, sides 1 and 2 with each other.
                 others = np.arange(i + 1, end)
@@ -165,18 +173,59 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 if not len(others):
                     continue
                 same = signatures[others] == signatures[i]
-                near = same.mean(axis=1) >= SIMILARITY / 100 - ESTIMATE_SLACK
+                near = same.mean(axis=1) >= lowest
                 same, others = same[near], others[near]
                 # A pair that shares several buckets counts in the first.
                 first = same.reshape(len(same), BANDS, BAND_VALUES).all(axis=2).argmax(axis=1) == band[i]
-                pairs += [(int(doc_id[i]), int(doc_id[j])) for j in others[first]]
-        if pairs:
-            a, b = zip(*pairs)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+                if first.any():
+                    partners.setdefault(i, []).extend(doc_id[others[first]].tolist())
+                    for j in others[first]:
+                        partners.setdefault(j, [])
+            rows += [(block[i], doc_id[i], group[i], found) for i, found in partners.items()]
+        if rows:
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["block", "doc_id", "group", "partners"])
+
 
+def _link_groups(size: int, similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Confirms close pairs block by block, until each block's groups are linked as far as they can be."""
 
-def pairs_across_groups(banded: DataFrame, distinct_sets: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Close pairs of documents that share a bucket but no group yet."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for table in whole_groups(batches, "block", 4 << 20, "text"):
+            links = []
+            rows = table.select(["block", "doc_id", "group", "partners", "text"]).to_pylist()
+            for _, members in groupby(rows, key=lambda r: r["block"]):
+                own = {r["doc_id"]: r for r in members}
+                sets = {d: shingles(r["text"], size, hashes) for d, r in own.items()}
+                merged = {r["group"]: r["group"] for r in own.values()}
+
+                def root(doc_id: int) -> int:
+                    group = own[doc_id]["group"]
+                    while merged[group] != group:
+                        merged[group] = group = merged[merged[group]]
+                    return group
+
+                for a, row in own.items():
+                    for b in row["partners"]:
+                        if root(a) != root(b) and similar(sets[a], sets[b], similarity):
+                            merged[root(a)] = root(b)
+                            links.append((a, b))
+            if links:
+                a, b = zip(*links)
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return run
+
+
+def links_across_groups(
+    banded: DataFrame, distinct_sets: DataFrame, grouped: DataFrame, docs: DataFrame, size: int, similarity: int
+) -> DataFrame:
+    """Links ``a``, ``b`` between documents that share a bucket but no group yet.
+
+    One link between two groups of a block is enough, so a block gives fewer
+    links than it has documents, however many pairs of them are close.
+    """
     group = F.coalesce("component_id", "doc_id")
     members = banded.join(grouped, "doc_id", "left").select("key", "doc_id", group.alias("group"))
     mixed = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("n"))
@@ -190,7 +239,11 @@ def pairs_across_groups(banded: DataFrame, distinct_sets: DataFrame, grouped: Da
         "group", "doc_id",
     )
     signed = blocks.join(distinct_sets.select("doc_id", "signature"), "doc_id")
-    return signed.repartition("block").sortWithinPartitions("block").mapInArrow(_compare_blocks, "a long, b long")
+    close = signed.repartition("block").sortWithinPartitions("block").mapInArrow(
+        partial(_compare_blocks, similarity / 100 - ESTIMATE_SLACK), "block long, doc_id long, group long, partners array<long>"
+    )
+    texts = close.join(docs.select("doc_id", "text"), "doc_id")
+    return texts.repartition("block").sortWithinPartitions("block").mapInArrow(_link_groups(size, similarity), "a long, b long")
 
 
 def group_near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -216,8 +269,8 @@ def group_near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: in
     shared = checkpoint(banded.join(hubs, "key"))
     spokes = shared.where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     links = checkpoint(confirm_links(spokes, docs, size, similarity))
-    across = pairs_across_groups(shared.select("key", "doc_id"), distinct_sets, components(links))
-    links = links.unionByName(confirm_links(across, docs, size, similarity))
+    across = links_across_groups(shared.select("key", "doc_id"), distinct_sets, components(links), docs, size, similarity)
+    links = links.unionByName(across)
     linked = components(links).toDF("owner", "linked")
     own = sketches.join(owners, "set_hash", "left").join(linked, "owner", "left")
     component = F.when(F.col("doc_id").isNull(), None).otherwise(F.coalesce("linked", "owner", "doc_id"))
