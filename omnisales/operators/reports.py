@@ -120,10 +120,10 @@ def v_customer_segments(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
     # Sales without a known buyer skip the join: they are too many for one key.
     nameless = F.col("customer_id").isNull() | (F.col("customer_id") == "ANONYMOUS")
-    listed = weights.where(F.col("customer_id") == "ANONYMOUS").agg(F.max("_loyal").alias("_l"), F.max("_rows").alias("_r"))
+    listed = weights.where(F.col("customer_id") == "ANONYMOUS")
     known = F.col("customer_id").isNotNull()
-    direct = per_txn.where(nameless).join(F.broadcast(listed)).select(
-        *per_txn.columns, F.when(known, F.col("_l")).alias("_loyal"), F.when(known, F.col("_r")).alias("_rows")
+    direct = per_txn.where(nameless).select(
+        *per_txn.columns, *(F.when(known, listed.select(F.max(c)).scalar()).alias(c) for c in ("_loyal", "_rows"))
     )
     j = per_txn.where(~nameless).join(weights, "customer_id", "left").unionByName(direct)
     rows = F.coalesce(F.col("_rows"), F.lit(1))
