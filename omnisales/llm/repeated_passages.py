@@ -27,7 +27,7 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 
 from omnisales.llm.corpus import read_table
 from omnisales.llm.suffix_arrays import shared_prefixes, suffix_array
-from omnisales.session import checkpoint
+from omnisales.session import work_path
 
 LENGTH = 100
 ANCHOR = 32
@@ -151,6 +151,12 @@ def _run_batch(*columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c).cast(k) for c, k in zip(columns, kinds)], names=RUN_FIELDS)
 
 
+def _repeat_batch(doc_id: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.RecordBatch:
+    """Repeats that are settled, whose hashes nobody needs any more."""
+    none = np.zeros(len(doc_id), np.int64)
+    return _run_batch(none, none, doc_id, start, length, none == 0)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, size: int, weight: str | None = None) -> Iterator[pa.Table]:
     """Sorted batches as tables that never split a key, once they reach ``size`` rows or bytes of ``weight``."""
     held: list[pa.RecordBatch] = []
@@ -175,13 +181,13 @@ def _match_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [c.to_numpy() for c in table.columns]
         done = columns[5].astype(bool)
         if done.any():
-            yield _run_batch(*(c[done] for c in columns))
+            yield _repeat_batch(*(c[done] for c in columns[2:5]))
         anchor, context, doc_id, start, length = (c[~done] for c in columns[:5])
         if not len(anchor):
             continue
         order, repeated = later_copies(context, doc_id, start)
         anchor, context, doc_id, start, length = (c[order] for c in (anchor, context, doc_id, start, length))
-        yield _run_batch(*(c[repeated] for c in (anchor, context, doc_id, start, length, repeated)))
+        yield _repeat_batch(*(c[repeated] for c in (doc_id, start, length)))
         _, group, rivals = np.unique(anchor[~repeated], return_inverse=True, return_counts=True)
         asked = rivals[group] > 1
         kept = [c[~repeated][asked] for c in (anchor, context, doc_id, start, length, repeated)]
@@ -254,7 +260,10 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     runs = texts.mapInArrow(_runs_of_texts, RUNS)
-    matched = checkpoint(runs.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_match_runs, RUNS))
+    # Written as a table, since that takes a fraction of a checkpoint's room.
+    path = work_path(docs.sparkSession, "matched-runs")
+    runs.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_match_runs, RUNS).write.parquet(path)
+    matched = docs.sparkSession.read.parquet(path)
     asked = matched.where("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "context", "start", "length")).alias("runs"))
     parts = texts.join(asked, "doc_id").select("doc_id", "text", "runs").mapInArrow(
         _run_bytes, "anchor long, doc_id long, start int, bytes binary"
