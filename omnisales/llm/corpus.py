@@ -13,6 +13,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, so that few texts are held as Python objects at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_texts(
     docs: DataFrame,
     columns: Sequence[str],
@@ -28,7 +35,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_function = make()
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [out for row in zip(*(c.to_pylist() for c in batch.columns)) for out in row_function(*row)]
             if rows:
                 yield pa.RecordBatch.from_arrays(

@@ -25,14 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from omnisales.llm.corpus import read_table
+from omnisales.llm.corpus import read_table, small_batches
 from omnisales.llm.suffix_arrays import shared_prefixes, suffix_array
 from omnisales.session import work_path
 
 LENGTH = 100
 ANCHOR = 32
-SLICE_BYTES = 4 << 20
-SHARD_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+SHARD_BYTES = 2 << 20
 # Runs of an anchor beyond this number are dealt out string by string.
 CROWDED = 20_000
 
@@ -93,7 +93,7 @@ def find_runs(data: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """The texts of a batch in slices of a few megabytes.
+    """The texts of a batch in slices of about a megabyte.
 
     Yields the bytes, which of them may start a string, and the document and
     the place there of every text's part. A longer text is cut with an overlap.
@@ -109,7 +109,8 @@ def slices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         return (np.frombuffer(b"".join([p for _, _, p in parts]), np.uint8), left >= LENGTH,
                 np.repeat([d for d, _, _ in parts], lengths), np.repeat(shift, lengths))
 
-    for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+    rows = (row for few in small_batches([batch]) for row in zip(*(c.to_pylist() for c in few.columns)))
+    for doc_id, text in rows:
         data = text.encode()
         for start in range(0, len(data) - LENGTH + 1, SLICE_BYTES):
             part = data[start : start + SLICE_BYTES + LENGTH - 1]
@@ -197,7 +198,7 @@ def _match_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _run_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the runs asked for; a crowded anchor's strings go by their own hashes."""
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = []
         for doc_id, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
             data = text.encode()
@@ -294,10 +295,10 @@ def drop_repeats(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     repeats = find_repeats(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("repeats"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, found = (c.to_pylist() for c in batch.columns[:2])
             data = [(t or "").encode() for t in texts]
-            kept, spans = zip(*map(remaining, data, found)) if data else ((), ())
+            kept, spans = zip(*map(remaining, data, found))
             sizes = [len(d) for d in data]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[2:], pa.array(sizes, pa.int64()),
