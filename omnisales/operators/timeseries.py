@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from omnisales.functions import calendar as cal
 from omnisales.functions import money
 from omnisales.operators.star import ONLINE, STORE, completed_sales
+from omnisales.session import checkpoint
 
 
 def _dated_completed(fact: DataFrame) -> DataFrame:
@@ -33,13 +34,15 @@ def daily_series(fact: DataFrame) -> DataFrame:
     """Per channel and day of the sales period: transactions and revenue cents.
 
     Days without a sale get 0 transactions and 0 cents. ``_cents`` is null only
-    on a day whose sales all carry a null revenue.
+    on a day whose sales all carry a null revenue. The per-day table is stored
+    once and also gives the period's bounds, so the sales are read once.
     """
-    sales = _dated_completed(fact)
-    per_day = sales.groupBy("channel_id", "sale_date").agg(
-        F.countDistinct("transaction_id").alias("_txns"), money.sum_money("revenue").alias("_cents")
+    per_day = checkpoint(
+        _dated_completed(fact).groupBy("channel_id", "sale_date").agg(
+            F.countDistinct("transaction_id").alias("_txns"), money.sum_money("revenue").alias("_cents")
+        )
     )
-    grid = calendar_spine(sales).join(per_day, ["channel_id", "sale_date"], "left")
+    grid = calendar_spine(per_day).join(per_day, ["channel_id", "sale_date"], "left")
     sold = F.col("_txns").isNotNull()
     return grid.select(
         "channel_id",
