@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from omnisales.functions import calendar as cal
 from omnisales.functions import money
 from omnisales.operators.star import ONLINE, STORE
+from omnisales.session import checkpoint
 
 ONLINE_STATUSES = ("completed", "refunded", "cancelled")
 PAYMENT_METHODS = ("card", "cash", "contactless")
@@ -40,8 +41,10 @@ def validate_raw_headers(orders: DataFrame, pos: DataFrame, customers: DataFrame
 
     Rows are first made distinct with their repeat count (``repeat_row``), and
     customer ids are checked against the distinct known ids with a left join.
+    The known ids are stored first, so that the join can split a hot id such
+    as ``ANONYMOUS``.
     """
-    known = customers.select(F.col("customer_id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
+    known = checkpoint(customers.select(F.col("customer_id").alias("_known")).where(F.col("_known").isNotNull()).distinct())
 
     def check(df: DataFrame, table: str, id_col: str, time_col: str, source: str, extra: list[tuple[Column, str]]):
         counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
@@ -221,12 +224,15 @@ def price_mismatch_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     """Lines charged at a price equal to none of their product's catalog prices.
 
     The catalog is reduced to one row per product id (its set of prices and
-    their range) before the join, so the join is many-to-one.
+    their range) and stored before the join, so the join is many-to-one and can
+    split a popular product.
     """
-    prices = products.where(F.col("price").isNotNull()).groupBy("product_id").agg(
-        F.collect_set(F.col("price").cast("double")).alias("_prices"),
-        F.min(F.col("price").cast("double")).alias("min_catalog_price"),
-        F.max(F.col("price").cast("double")).alias("max_catalog_price"),
+    prices = checkpoint(
+        products.where(F.col("price").isNotNull()).groupBy("product_id").agg(
+            F.collect_set(F.col("price").cast("double")).alias("_prices"),
+            F.min(F.col("price").cast("double")).alias("min_catalog_price"),
+            F.max(F.col("price").cast("double")).alias("max_catalog_price"),
+        )
     )
     lines = items.where(F.col("unit_price").isNotNull()).select("item_id", "order_id", "product_id", "unit_price")
     j = lines.join(prices, "product_id")
