@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from omnisales.operators import baskets, identities, models
+from omnisales.plans.warehouse import open_namespace
 from omnisales.sources.raw import RawTables
 
 
+METRICS_TABLE = "sales_models.metrics"
+METRICS_SCHEMA = "model string, metric string, value double, measured_at timestamp"
+
+
+def record_metric(spark: SparkSession, model: str, metric: str, value: float) -> None:
+    """Add one measurement of a model to the stored table of metrics."""
+    root = open_namespace(spark, METRICS_TABLE.split(".")[0])
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {METRICS_TABLE} ({METRICS_SCHEMA}) USING parquet LOCATION '{root}/metrics'")
+    row = (model, metric, value, _dt.datetime.now(_dt.timezone.utc))
+    spark.createDataFrame([row], METRICS_SCHEMA).coalesce(1).write.insertInto(METRICS_TABLE)
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.approx_distinct_customers_by_month(RawTables(spark, data_dir).fact)
 
@@ -33,9 +48,10 @@ def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def refund_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refund probability of every current online order; the holdout AUC is logged."""
+    """Refund probability of every current online order; the holdout AUC goes to the table of metrics."""
     t = RawTables(spark, data_dir)
-    scores, _ = models.refund_risk_model(t.online_orders, t.order_items, t.customers)
+    scores, auc = models.refund_risk_model(t.online_orders, t.order_items, t.customers)
+    record_metric(spark, "refund_risk_model", "holdout_area_under_roc", auc)
     return scores
 
 

@@ -31,7 +31,7 @@ REPORT_VIEWS = ("v_revenue_by_channel", "v_top_products", "v_sales_by_weekday",
 DIMENSIONS = ("dim_customers", "dim_products", "dim_date", "dim_channels")
 
 
-def _namespace(spark: SparkSession, name: str) -> str:
+def open_namespace(spark: SparkSession, name: str) -> str:
     """Create ``name`` under the shared folder if absent; returns its folder."""
     root = f"{shared_root(spark)}/omnisales/{name}"
     create_namespace(spark, name, root)
@@ -62,7 +62,7 @@ def rebuild_star(
 ) -> DataFrame:
     """Idempotent full refresh: store the four dimensions and the date-partitioned fact,
     publish the four report views, and return (name, kind, num_rows) per object."""
-    root = _namespace(spark, namespace)
+    root = open_namespace(spark, namespace)
     stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
     built = {
         "dim_customers": star.dim_customers(customers, stamp),
@@ -152,7 +152,7 @@ def load_till_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the till feed; store rejected lines in a quarantine table, return the valid records."""
     t = RawTables(spark, data_dir)
     records, quarantine = parse_till_feed(t.till_feed_lines)
-    root = _namespace(spark, RAW_NAMESPACE)
+    root = open_namespace(spark, RAW_NAMESPACE)
     replace_table(quarantine, f"{RAW_NAMESPACE}.till_feed_quarantine", root)
     return records
 
@@ -170,7 +170,7 @@ def merge_into_table(spark: SparkSession, batch: DataFrame, name: str, fresh: bo
     stored one if it exists. Returns the stored table after the merge.
     """
     namespace = name.split(".")[0]
-    root = _namespace(spark, namespace)
+    root = open_namespace(spark, namespace)
     current = None if fresh or not spark.catalog.tableExists(name) else spark.table(name)
     replace_table(upserts.merge_online_orders(current, batch), name, root)
     return spark.table(name)
@@ -180,7 +180,7 @@ def upsert_pos_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the valid till feed records to the store transactions and store the result."""
     t = RawTables(spark, data_dir)
     records, _ = parse_till_feed(t.till_feed_lines)
-    root = _namespace(spark, RAW_NAMESPACE)
+    root = open_namespace(spark, RAW_NAMESPACE)
     name = f"{RAW_NAMESPACE}.current_pos_transactions"
     replace_table(upserts.merge_store_transactions(t.pos_transactions, records), name, root)
     return spark.table(name)
@@ -193,7 +193,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     statuses with the first and last sale date.
     """
     t = RawTables(spark, data_dir)
-    root = _namespace(spark, RAW_NAMESPACE)
+    root = open_namespace(spark, RAW_NAMESPACE)
     records, quarantine = parse_till_feed(t.till_feed_lines)
     replace_table(quarantine, f"{RAW_NAMESPACE}.till_feed_quarantine", root)
     replace_table(upserts.latest_versions(t.online_orders), f"{RAW_NAMESPACE}.current_online_orders", root)
@@ -385,7 +385,7 @@ def load_raw_layer(spark: SparkSession, directory: str, namespace: str = RAW_NAM
     its table; a missing file is skipped and its earlier table, if any, stays.
     Returns (table_name, status, num_rows) with the stored row count afterwards.
     """
-    root = _namespace(spark, namespace)
+    root = open_namespace(spark, namespace)
     rows = []
     for table, schema in RAW_SCHEMAS.items():
         path = os.path.join(directory, f"raw_{table}.csv")

@@ -7,6 +7,7 @@ import random
 import statistics
 
 from omnisales.operators import models, star, timeseries
+from omnisales.plans import insights
 from omnisales.plans.warehouse import RAW_SCHEMAS
 
 
@@ -47,6 +48,13 @@ def test_refund_model_ranks_held_out_orders_well(spark):
     assert auc > 0.8
 
 
+def test_refund_model_quality_is_stored(spark, sf0001):
+    insights.refund_risk_model(spark, sf0001)
+    stored = spark.table(insights.METRICS_TABLE).collect()
+    assert [(r.model, r.metric) for r in stored] == [("refund_risk_model", "holdout_area_under_roc")]
+    assert 0.0 <= stored[0].value <= 1.0
+
+
 def _fact_rows(groups):
     rows = []
     for cust, n_txn, value, channel in groups:
