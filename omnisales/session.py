@@ -39,7 +39,7 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
     It is the session's ``spark.checkpoint.dir``. Only a session that names
-    none (a local run) gets a fresh folder of its own.
+    none gets a fresh folder of its own, and only in a local run.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +51,8 @@ def shared_root(spark: SparkSession) -> str:
             except Exception:
                 configured = None
         if not configured:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             configured = tempfile.mkdtemp(prefix="omnisales-")
         sc.setCheckpointDir(configured)
         current = sc.getCheckpointDir() or configured
