@@ -12,7 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from omnisales.operators import (
-    baskets, breakdowns, customers, products, quality, reports, sampling, timeseries, upserts,
+    after_sales, baskets, breakdowns, catalog_history, customer_records, customers, products, quality, reports, sampling,
+    timeseries, upserts,
 )
 from omnisales.plans import analytics, insights, star, synthesis, warehouse
 from omnisales.plans import quality as quality_jobs
@@ -22,7 +23,7 @@ from omnisales.sqlcheck import duckdb_query
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (star, report_jobs, analytics, quality_jobs, warehouse, synthesis, insights)
-_EXCLUDED = {"read_stored_fact", "store_fact", "rebuild_star", "publish_reports", "refresh_fact_partitions",
+_EXCLUDED = {"read_stored_fact", "store_fact", "store_star", "count_star", "publish_reports", "store_erased", "refresh_fact_partitions",
              "merge_into_table", "csv_sink", "export_reports", "report_frames", "csv_header", "csv_scan",
              "load_raw_layer", "infer_csv_schema", "csv_infer_schema", "write_raw_files"}
 
@@ -49,6 +50,7 @@ JOBS: dict[str, Job] = _jobs()
 def reference_sql() -> dict[str, str]:
     """DuckDB SQL per job, over the raw tables registered as views under their names."""
     out: dict[str, str] = {}
-    for module in (reports, customers, products, timeseries, quality, breakdowns, upserts, sampling, baskets):
+    for module in (reports, customers, products, timeseries, quality, breakdowns, upserts, sampling, baskets, catalog_history,
+                   after_sales, customer_records):
         out.update({name: duckdb_query(body) for name, body in module.reference_sql().items()})
     return out

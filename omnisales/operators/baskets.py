@@ -126,6 +126,35 @@ def product_co_purchase_pairs(
     )
 
 
+def store_basket_affinity_by_location(fact: DataFrame) -> DataFrame:
+    """Every product pair bought together in a store, with the baskets behind it and its lift.
+
+    Pairs are formed inside each basket and counted before they are shuffled, so
+    neither a large store nor a popular product gathers in one task. Sales
+    without a store are left out.
+    """
+    sold = fact.where((F.col("channel_id") == "pos") & F.col("product_id").isNotNull() & F.col("location").isNotNull())
+    baskets_by_store = checkpoint(
+        sold.groupBy(F.col("location").alias("store_location"), "transaction_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
+    )
+    stores = baskets_by_store.groupBy("store_location").agg(F.count(F.lit(1)).alias("num_baskets"))
+    singles = checkpoint(
+        baskets_by_store.select("store_location", F.explode("items").alias("_p"))
+        .groupBy("store_location", "_p").agg(F.count(F.lit(1)).alias("_c")).join(stores, "store_location")
+    )
+    firsts = baskets_by_store.select("store_location", "items", F.posexplode("items").alias("_i", "product_a"))
+    rest = F.slice("items", F.col("_i") + 2, F.size("items"))
+    pairs = firsts.select("store_location", "product_a", F.explode(rest).alias("product_b")).groupBy(
+        "store_location", "product_a", "product_b"
+    ).agg(F.count(F.lit(1)).alias("together"))
+    a = singles.select("store_location", F.col("_p").alias("product_a"), F.col("_c").alias("count_a"), "num_baskets")
+    b = singles.select("store_location", F.col("_p").alias("product_b"), F.col("_c").alias("count_b"))
+    return pairs.join(a, ["store_location", "product_a"]).join(b, ["store_location", "product_b"]).select(
+        "store_location", "product_a", "product_b", "together", "count_a", "count_b", "num_baskets",
+        (F.col("together") * F.col("num_baskets") / (F.col("count_a") * F.col("count_b"))).alias("lift"),
+    )
+
+
 BASKETS_SQL = """
 b AS (SELECT transaction_id, list(DISTINCT product_id) FILTER (WHERE product_id IS NOT NULL) AS items
       FROM completed_sales GROUP BY transaction_id),
@@ -145,6 +174,22 @@ FROM pair p JOIN single sa ON sa.product_id = p.product_a JOIN single sb ON sb.p
 WHERE p.together >= greatest(2, ceil(0.0005 * n.n))
 """
 
+STORE_BASKET_AFFINITY_BY_LOCATION_SQL = """
+WITH bp AS (SELECT DISTINCT location, transaction_id, product_id FROM fact_sales WHERE channel_id = 'pos' AND product_id IS NOT NULL),
+n AS (SELECT location, count(DISTINCT transaction_id) AS n FROM bp GROUP BY 1),
+single AS (SELECT location, product_id, count(*) AS c FROM bp GROUP BY 1, 2),
+pair AS (SELECT a.location, a.product_id AS product_a, b.product_id AS product_b, count(*) AS together
+         FROM bp a JOIN bp b ON a.location = b.location AND a.transaction_id = b.transaction_id AND a.product_id < b.product_id
+         GROUP BY 1, 2, 3)
+SELECT p.location AS store_location, p.product_a, p.product_b, p.together, sa.c AS count_a, sb.c AS count_b, n.n AS num_baskets,
+       CAST(p.together * n.n AS DOUBLE) / (sa.c * sb.c) AS lift
+FROM pair p JOIN single sa ON sa.location = p.location AND sa.product_id = p.product_a
+JOIN single sb ON sb.location = p.location AND sb.product_id = p.product_b JOIN n ON n.location = p.location
+"""
+
 
 def reference_sql() -> dict[str, str]:
-    return {"product_co_purchase_pairs": PRODUCT_CO_PURCHASE_PAIRS_SQL}
+    return {
+        "product_co_purchase_pairs": PRODUCT_CO_PURCHASE_PAIRS_SQL,
+        "store_basket_affinity_by_location": STORE_BASKET_AFFINITY_BY_LOCATION_SQL,
+    }

@@ -106,11 +106,11 @@ def dim_channels(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(CHANNELS, CHANNEL_SCHEMA)
 
 
-def conformed_headers(orders: DataFrame, pos: DataFrame) -> DataFrame:
+def conformed_headers(orders: DataFrame, pos: DataFrame, *also: str) -> DataFrame:
     """Both header tables in one shape, filtered to their expected source tag.
 
     The source test is exact: ``Shopify``, `` shopify`` or null are not online
-    orders, and ``POS`` is not a store sale.
+    orders, and ``POS`` is not a store sale. Columns named in ``also`` stay.
     """
     online = orders.where(F.col("source") == ONLINE).select(
         F.col("order_id").alias("transaction_id"),
@@ -119,6 +119,7 @@ def conformed_headers(orders: DataFrame, pos: DataFrame) -> DataFrame:
         cal.sale_time("order_date").alias("sale_ts"),
         F.col("status").alias("transaction_status"),
         F.col("shipping_city").alias("location"),
+        *also,
     )
     store = pos.where(F.col("source") == STORE).select(
         "transaction_id",
@@ -127,6 +128,7 @@ def conformed_headers(orders: DataFrame, pos: DataFrame) -> DataFrame:
         cal.sale_time("transaction_date").alias("sale_ts"),
         F.lit("completed").alias("transaction_status"),
         F.col("store_location").alias("location"),
+        *also,
     )
     return online.unionByName(store)
 

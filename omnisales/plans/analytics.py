@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omnisales.operators import customers, products, timeseries
+from omnisales.operators import after_sales, catalog_history, customers, products, timeseries
 from omnisales.sources.raw import RawTables
 
 
@@ -91,3 +91,23 @@ def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.calendar_gaps(_fact(spark, data_dir))
+
+
+def markdown_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return catalog_history.markdown_by_category_month(t.fact, t.product_versions)
+
+
+def reconcile_till_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return after_sales.reconcile_till_payments(t.pos_transactions, t.till_payments)
+
+
+def return_reasons_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return after_sales.return_reasons_by_product(t.order_returns, t.order_items)
+
+
+def month_end_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return after_sales.month_end_restatement(t.online_orders, t.pos_transactions, t.order_items)

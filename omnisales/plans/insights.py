@@ -6,7 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omnisales.operators import baskets, identities, models
+from omnisales.operators import baskets, customer_records, identities, models
 from omnisales.plans.warehouse import open_namespace
 from omnisales.sources.raw import RawTables
 
@@ -43,6 +43,14 @@ def product_co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_co_purchase_pairs(RawTables(spark, data_dir).fact)
 
 
+def store_basket_affinity_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.store_basket_affinity_by_location(RawTables(spark, data_dir).fact)
+
+
+def merge_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_records.merge_customer_records(RawTables(spark, data_dir).customer_changes)
+
+
 def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.resolve_customer_identities(RawTables(spark, data_dir).customers)
 

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from omnisales.operators import breakdowns, reports, star, upserts
+from omnisales.functions import money
+from omnisales.operators import breakdowns, catalog_history, customer_records, reports, star, upserts
 from omnisales.operators.quality import dedupe_order_items
+from omnisales.plans.report_views import REPORT_VIEWS
 from omnisales.plans.star import read_stored_fact
 from omnisales.session import checkpoint, shared_root, work_path
 from omnisales.sources.catalog import create_namespace, replace_table, replace_view, write_parquet
@@ -27,7 +30,6 @@ from omnisales.sources.till_feed import parse_till_feed
 WAREHOUSE_NAMESPACE = "sales_dwh"
 RAW_NAMESPACE = "sales_raw"
 
-REPORT_VIEWS = ("v_revenue_by_channel", "v_top_products", "v_sales_by_weekday", "v_customer_segments")
 DIMENSIONS = ("dim_customers", "dim_products", "dim_date", "dim_channels")
 
 
@@ -42,15 +44,12 @@ def open_namespace(spark: SparkSession, name: str) -> str:
 
 
 def publish_reports(spark: SparkSession, namespace: str) -> None:
-    """Register the four report views over the stored star tables of ``namespace``."""
-    fact = spark.table(f"{namespace}.fact_sales").select(*star.FACT_COLUMNS)
-    replace_view(reports.v_revenue_by_channel(fact, spark.table(f"{namespace}.dim_channels")), "v_revenue_by_channel")
-    replace_view(reports.v_top_products(fact, spark.table(f"{namespace}.dim_products")), "v_top_products")
-    replace_view(reports.v_sales_by_weekday(fact), "v_sales_by_weekday")
-    replace_view(reports.v_customer_segments(fact, spark.table(f"{namespace}.dim_customers")), "v_customer_segments")
+    """Publish the four report views over the stored star tables of ``namespace``."""
+    for name, query in REPORT_VIEWS.items():
+        replace_view(spark, f"{namespace}.{name}", query.replace("{db}", namespace))
 
 
-def rebuild_star(
+def store_star(
     spark: SparkSession,
     orders: DataFrame,
     pos: DataFrame,
@@ -59,9 +58,9 @@ def rebuild_star(
     products: DataFrame,
     namespace: str = WAREHOUSE_NAMESPACE,
     loaded_at: _dt.datetime | None = None,
-) -> DataFrame:
+) -> None:
     """Idempotent full refresh: store the four dimensions and the date-partitioned fact,
-    publish the four report views, and return (name, kind, num_rows) per object."""
+    and publish the four report views."""
     root = open_namespace(spark, namespace)
     stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
     built = {
@@ -74,27 +73,70 @@ def rebuild_star(
         replace_table(df, f"{namespace}.{name}", root)
     replace_table(star.fact_sales(orders, pos, items), f"{namespace}.fact_sales", root, partition_by="sale_date")
     publish_reports(spark, namespace)
+
+
+def count_star(spark: SparkSession, namespace: str = WAREHOUSE_NAMESPACE) -> DataFrame:
+    """Name, kind and number of rows of every star table and report view."""
+    kinds = {name: "table" for name in (*DIMENSIONS, "fact_sales")} | {name: "view" for name in REPORT_VIEWS}
     counts = [
-        spark.table(f"{namespace}.{n}").agg(F.count(F.lit(1)).alias("num_rows")).select(
-            F.lit(n).alias("name"), F.lit("table").alias("kind"), "num_rows"
+        spark.table(f"{namespace}.{name}").agg(F.count(F.lit(1)).alias("num_rows")).select(
+            F.lit(name).alias("name"), F.lit(kind).alias("kind"), "num_rows"
         )
-        for n in (*DIMENSIONS, "fact_sales")
-    ] + [
-        spark.table(v).agg(F.count(F.lit(1)).alias("num_rows")).select(
-            F.lit(v).alias("name"), F.lit("view").alias("kind"), "num_rows"
-        )
-        for v in REPORT_VIEWS
+        for name, kind in kinds.items()
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
+
+
+def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, publish its report views for good, and read rows and revenue through them."""
+    t = RawTables(spark, data_dir)
+    store_star(spark, t.online_orders, t.pos_transactions, t.order_items, t.customers, t.products)
+    totals = [
+        spark.table(f"{WAREHOUSE_NAMESPACE}.{name}").agg(
+            F.count(F.lit(1)).alias("num_rows"), money.from_cents(money.sum_money("total_revenue")).alias("total_revenue")
+        ).select(F.lit(name).alias("view_name"), "num_rows", "total_revenue")
+        for name in REPORT_VIEWS
+    ]
+    return reduce(DataFrame.unionByName, totals)
 
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full star refresh from the raw tables of a data folder."""
     t = RawTables(spark, data_dir)
-    return rebuild_star(spark, t.online_orders, t.pos_transactions, t.order_items, t.customers, t.products)
+    store_star(spark, t.online_orders, t.pos_transactions, t.order_items, t.customers, t.products)
+    return count_star(spark)
+
+
+def dim_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the product dimension with history, and read it."""
+    name = f"{WAREHOUSE_NAMESPACE}.dim_products_history"
+    history = catalog_history.dim_products_history(RawTables(spark, data_dir).product_versions, _dt.datetime.now(_dt.timezone.utc))
+    replace_table(history, name, open_namespace(spark, WAREHOUSE_NAMESPACE))
+    return spark.table(name)
+
+
+def store_erased(spark: SparkSession, tables: dict[str, DataFrame], namespace: str) -> DataFrame:
+    """Store the four tables of :func:`customer_records.erase_customers` as they are after erasure.
+
+    Personal data of erased customers is never written here. When stored tables
+    are erased again, the folders of their earlier versions are left, and whoever
+    keeps the storage has to remove them.
+    """
+    after, counts = customer_records.erase_customers(tables)
+    root = open_namespace(spark, namespace)
+    rows = []
+    for name, table in after.items():
+        done = counts[name].first()  # before the table is replaced, as it may be its own source
+        replace_table(table, f"{namespace}.{name}", root)
+        rows.append((name, done.rows_removed, done.rows_anonymized, spark.table(f"{namespace}.{name}").count()))
+    return spark.createDataFrame(rows, "table_name string, rows_removed long, rows_anonymized long, rows_left long")
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out customers' deletion requests on stored copies of the raw tables."""
+    t = RawTables(spark, data_dir)
+    names = ("customer_changes", "customers", "online_orders", "pos_transactions")
+    return store_erased(spark, {name: getattr(t, name) for name in names}, "sales_private")
 
 
 # ------------------------------------------------------------- partition reads
@@ -201,14 +243,14 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         upserts.merge_store_transactions(t.pos_transactions, records), f"{RAW_NAMESPACE}.current_pos_transactions", root
     )
     replace_table(dedupe_order_items(t.order_items), f"{RAW_NAMESPACE}.current_order_items", root)
-    rebuild_star(
+    store_star(
         spark,
         spark.table(f"{RAW_NAMESPACE}.current_online_orders"),
         spark.table(f"{RAW_NAMESPACE}.current_pos_transactions"),
         spark.table(f"{RAW_NAMESPACE}.current_order_items"),
         t.customers,
         t.products,
-    ).collect()
+    )
     fact = spark.table(f"{WAREHOUSE_NAMESPACE}.fact_sales")
     totals = checkpoint(reports.check_channel_totals(fact))
     counted = reports.check_row_count(fact).first()[0]

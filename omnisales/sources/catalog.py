@@ -71,6 +71,9 @@ def replace_table(df: DataFrame, name: str, root: str, partition_by: str | None
     return path
 
 
-def replace_view(df: DataFrame, name: str) -> None:
-    """Publish ``df`` as a session view named ``name`` (replacing an earlier one)."""
-    df.createOrReplaceTempView(name)
+def replace_view(spark: SparkSession, name: str, query: str) -> None:
+    """Publish ``query`` as a lasting catalog view, replacing an earlier one.
+
+    It is kept as long as the catalog: with a shared metastore, after the job has ended.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

@@ -11,7 +11,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLE_NAMES = ("customers", "products", "online_orders", "pos_transactions", "order_items", "till_feed_lines")
+RAW_TABLE_NAMES = (
+    "customers", "products", "online_orders", "pos_transactions", "order_items", "till_feed_lines",
+    "order_returns", "till_payments", "customer_changes", "product_versions",
+)
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,6 +56,22 @@ class RawTables:
     def till_feed_lines(self) -> DataFrame:
         return self._read("till_feed_lines")
 
+    @cached_property
+    def order_returns(self) -> DataFrame:
+        return self._read("order_returns")
+
+    @cached_property
+    def till_payments(self) -> DataFrame:
+        return self._read("till_payments")
+
+    @cached_property
+    def customer_changes(self) -> DataFrame:
+        return self._read("customer_changes")
+
+    @cached_property
+    def product_versions(self) -> DataFrame:
+        return self._read("product_versions")
+
     @cached_property
     def fact(self) -> DataFrame:
         """The unified sales fact, as an unmaterialized plan."""

@@ -8,13 +8,13 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("customers", "products", "online_orders", "pos_transactions", "order_items", "till_feed_lines")
+from omnisales.sources.raw import RAW_TABLE_NAMES
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
+    for t in RAW_TABLE_NAMES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

@@ -8,29 +8,41 @@ import os
 import pytest
 
 from omnisales.operators import reports
+from omnisales.jobs import JOBS
 from omnisales.plans import warehouse
+from omnisales.plans.report_views import REPORT_VIEWS
 from fixtures import Tables
 
 
 def test_rebuild_twice_gives_the_same_rows(spark, scratch):
-    folder = Tables(spark).write(scratch)
     stamp = dt.datetime(2025, 1, 1)
-    from omnisales.sources.raw import RawTables
 
-    t = RawTables(spark, folder)
-    first = {tuple(r) for r in warehouse.rebuild_star(spark, t.online_orders, t.pos_transactions, t.order_items,
-                                                      t.customers, t.products, "wh_test", stamp).collect()}
+    def rebuild(t):
+        warehouse.store_star(spark, t.online_orders, t.pos_transactions, t.order_items, t.customers, t.products, "wh_test", stamp)
+        return {tuple(r) for r in warehouse.count_star(spark, "wh_test").collect()}
+
+    first = rebuild(Tables(spark))
     fact1 = sorted(tuple(r) for r in spark.table("wh_test.fact_sales").collect())
-    second = {tuple(r) for r in warehouse.rebuild_star(spark, t.online_orders, t.pos_transactions, t.order_items,
-                                                       t.customers, t.products, "wh_test", stamp).collect()}
-    assert first == second
+    assert rebuild(Tables(spark)) == first
     assert sorted(tuple(r) for r in spark.table("wh_test.fact_sales").collect()) == fact1
     assert ("fact_sales", "table", 9) in first and ("v_customer_segments", "view", 3) in first
-    # a rerun with fewer dates leaves no stale partition behind
-    fewer = Tables(spark, online_orders=[], pos_transactions=[])
-    warehouse.rebuild_star(spark, fewer.online_orders, fewer.pos_transactions, fewer.order_items,
-                           fewer.customers, fewer.products, "wh_test", stamp).collect()
+    # a rerun with fewer dates leaves no stale partition behind, and the views follow
+    rebuild(Tables(spark, online_orders=[], pos_transactions=[]))
     assert spark.table("wh_test.fact_sales").count() == 0
+    assert spark.newSession().table("wh_test.v_top_products").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
+def test_published_views_give_the_reports_to_other_sessions(spark, folder, request):
+    data = request.getfixturevalue(folder)
+    published = {r.view_name: (r.num_rows, r.total_revenue) for r in warehouse.publish_report_views(spark, data).collect()}
+    other = spark.newSession()
+    for name in REPORT_VIEWS:
+        view, want = other.table(f"{warehouse.WAREHOUSE_NAMESPACE}.{name}"), JOBS[name](spark, data)
+        assert view.dtypes == want.dtypes
+        rows = want.collect()
+        assert sorted(map(tuple, view.collect()), key=str) == sorted(map(tuple, rows), key=str)
+        assert published[name] == (len(rows), round(sum(r.total_revenue or 0 for r in rows), 2))
 
 
 def test_date_range_reads_only_its_partitions(spark, sf0001):
