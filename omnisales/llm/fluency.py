@@ -1,9 +1,10 @@
 """Score texts by masked pseudo-likelihood: how well each word follows from its neighbours on both sides.
 
 A small network sees the two words before a place and the two after it, and
-predicts the word between them. Words are classes: the most frequent ones stand
-for themselves, the others go by their last two letters. A document's score is
-the sum of the log-probabilities of all its words.
+predicts the class of the word between them: the most frequent words are classes
+of their own, the others go by their last two letters. How likely a word is
+within its class follows from the counts of all words of the corpus. A document's
+score is the sum of the log-probabilities of all its words.
 
 Every document takes part in training. Each task improves the network on its own
 documents, masking one word in seven, and the networks are averaged, weighted by
@@ -15,7 +16,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from omnisales.session import checkpoint
 
 CLASSES = 128
 FREQUENT = 95  # class 0 is the edge of a text; the rest are word endings
+SLOTS = 8192  # words of a class are counted in this many slots, by a hash
 DIMENSIONS = 16
 NEIGHBOURS = (-2, -1, 1, 2)
 MASK_EVERY = 7
@@ -45,8 +47,22 @@ def plain(word: str) -> str:
     return word.strip("\"'.,;:!?()[]{}").lower()
 
 
-def frequent_words(docs: DataFrame, count: int = FREQUENT) -> list[str]:
-    """The most frequent words of all texts; equally frequent ones in alphabetic order."""
+class Vocabulary(NamedTuple):
+    """The number of each frequent word's class, and the log-probability of every slot within its class."""
+
+    frequent: dict[str, int]
+    shares: np.ndarray
+
+    def slot(self, word: str) -> int:
+        """The slot of a plain word, counted through all classes."""
+        own = self.frequent.get(word)
+        if own:
+            return own * SLOTS
+        return (FREQUENT + 1 + zlib.crc32(word[-2:].encode()) % (CLASSES - FREQUENT - 1)) * SLOTS + zlib.crc32(word.encode()) % SLOTS
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """Every plain ``word`` of all texts and how often it occurs, ``n``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,33 +74,60 @@ def frequent_words(docs: DataFrame, count: int = FREQUENT) -> list[str]:
                 words[plain(word)] += n
             yield pa.RecordBatch.from_pydict({"word": list(words.keys()), "n": list(words.values())})
 
-    counts = docs.select("text").mapInArrow(tally, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(count).collect()]
+    return docs.select("text").mapInArrow(tally, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def learn_vocabulary(docs: DataFrame) -> Vocabulary:
+    """Classes and word frequencies from all texts; equally frequent words rank in alphabetic order.
+
+    The slots bound what comes to the driver, however many words the corpus has.
+    """
+    counts = checkpoint(count_words(docs))
+    top = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    vocabulary = Vocabulary({word: i + 1 for i, word in enumerate(top)}, np.empty(0))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = [vocabulary.slot(word) for word in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64()), batch.column(1)], names=["slot", "n"])
+
+    found = counts.select("word", "n").mapInArrow(place, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    totals = np.zeros(CLASSES * SLOTS)
+    totals[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.float64)
+    by_class = totals.reshape(CLASSES, SLOTS) + 1  # words not met before are possible too
+    shares = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+    shares[: FREQUENT + 1] = 0  # one word each
+    return vocabulary._replace(shares=shares.astype(np.float32).ravel())
 
 
-class WordClasses(dict):
-    def __init__(self, frequent: list[str]):
+class KnownSlots(dict):
+    """The slots of words as they stand in texts."""
+
+    def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self.frequent = {word: i + 1 for i, word in enumerate(frequent)}
+        self.vocabulary = vocabulary
 
     def __missing__(self, word: str) -> int:
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        bare = plain(word)
-        ending = FREQUENT + 1 + zlib.crc32(bare[-2:].encode()) % (CLASSES - FREQUENT - 1)
-        self[word] = found = self.frequent.get(bare, ending)
-        return found
+        self[word] = slot = self.vocabulary.slot(plain(word))
+        return slot
 
 
-def encode_words(docs: DataFrame, frequent: list[str]) -> DataFrame:
-    """``doc_id`` and the class of every word of its text, one byte each."""
+def encode_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id``, the class of every word of its text, one byte each, and the words' summed log-probability ``within`` them."""
 
     def make() -> Callable[[Any, str | None], Iterator[tuple]]:
-        classes = WordClasses(frequent)
-        return lambda doc_id, text: [(doc_id, bytes(map(classes.__getitem__, (text or "").split())))]
+        known = KnownSlots(vocabulary)
+
+        def row(doc_id: Any, text: str | None) -> Iterator[tuple]:
+            slots = np.array([known[word] for word in (text or "").split()], np.int32)
+            yield doc_id, (slots // SLOTS).astype(np.uint8).tobytes(), float(vocabulary.shares[slots].sum(dtype=np.float64))
+
+        return row
 
-    schema = pa.schema([("doc_id", pa.int64()), ("words", pa.binary())])
-    return map_texts(docs, ["doc_id", "text"], "doc_id long, words binary", schema, make)
+    schema = pa.schema([("doc_id", pa.int64()), ("words", pa.binary()), ("within", pa.float64())])
+    return map_texts(docs, ["doc_id", "text"], "doc_id long, words binary, within double", schema, make)
 
 
 def join_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -184,17 +227,17 @@ def score_fluency(encoded: DataFrame, network: Network) -> DataFrame:
             lengths = np.array([len(t) for t in texts], np.int64)
             totals = np.append(0.0, np.cumsum(log_probabilities(network, *join_texts(texts)), dtype=np.float64))
             ends = np.cumsum(lengths)
-            sums = totals[ends] - totals[ends - lengths]
+            sums = totals[ends] - totals[ends - lengths] + batch.column(2).to_numpy()
             means = pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(lengths), pa.array(sums), means], names=["doc_id", "n_words", "log_probability", "mean"]
             )
 
-    return encoded.select("doc_id", "words").mapInArrow(score, "doc_id long, n_words long, log_probability double, mean double")
+    return encoded.select("doc_id", "words", "within").mapInArrow(score, "doc_id long, n_words long, log_probability double, mean double")
 
 
 def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from all documents, and score all documents."""
     documents = read_table(spark, data_dir, "documents")
-    encoded = checkpoint(encode_words(documents, frequent_words(documents)))
+    encoded = checkpoint(encode_words(documents, learn_vocabulary(documents)))
     return score_fluency(encoded, train_network(encoded))

@@ -129,13 +129,24 @@ def test_toxic_words_are_found_in_held_out_texts(spark, documents):
 def test_word_prediction_prefers_text_in_order(documents):
     rows = [(i, "kan lor mist rev ten kar " * 200) for i in range(20)] + [(50, None)]
     shuffled = random.Random(1).sample(rows[0][1].split(), 1200)
-    frequent = fluency.frequent_words(documents(rows))
-    encode = lambda r: fluency.encode_words(documents(r), frequent)
+    vocabulary = fluency.learn_vocabulary(documents(rows))
+    encode = lambda r: fluency.encode_words(documents(r), vocabulary)
     network = fluency.train_network(encode(rows))
     scores = {r.doc_id: r for r in fluency.score_fluency(encode(rows + [(60, " ".join(shuffled))]), network).collect()}
     assert scores[0].mean > scores[60].mean and scores[50].mean is None and scores[50].log_probability == 0
 
 
+def test_rare_words_cost_more_than_common_ones_of_their_class(documents):
+    filler = " ".join(f"w{i} " * 9 for i in range(fluency.FREQUENT))
+    rows = [(1, filler), (2, "mostly " * 8 + "ghostly")]
+    vocabulary = fluency.learn_vocabulary(documents(rows))
+    common, rare, unknown = (vocabulary.shares[vocabulary.slot(w)] for w in ("mostly", "ghostly", "beastly"))
+    assert vocabulary.slot("mostly") // fluency.SLOTS == vocabulary.slot("ghostly") // fluency.SLOTS > fluency.FREQUENT
+    assert 0 > common > rare > unknown and vocabulary.shares[vocabulary.slot("w3")] == 0
+    ends = np.exp(vocabulary.shares.reshape(fluency.CLASSES, -1)[fluency.FREQUENT + 1 :].astype(float)).sum(axis=1)
+    assert np.allclose(ends, 1, atol=1e-3)
+
+
 def test_fingerprints_share_what_texts_share(documents):
     rows = odd_texts()
     found = {r.doc_id: r for r in fingerprints.compare_with_edits(documents(rows)).collect()}
