@@ -1,20 +1,21 @@
-"""Score texts by masked pseudo-likelihood: how well each word follows from its neighbours on both sides.
-
-A small network sees the two words before a place and the two after it, and
-predicts the class of the word between them: the most frequent words are classes
-of their own, the others go by their last two letters. How likely a word is
-within its class follows from the counts of all words of the corpus. A document's
-score is the sum of the log-probabilities of all its words.
-
-Every document takes part in training. Each task improves the network on its own
-documents, masking one word in seven, and the networks are averaged, weighted by
-their number of examples. That is repeated for a few rounds.
+"""Score texts by masked pseudo-likelihood: how well each token follows from its neighbours on both sides.
+
+A small network sees the two byte-pair tokens before a place and the two after
+it, and predicts the token between them. All tokens of the vocabulary are leaves
+of a binary tree, frequent ones near its root, and the network decides at every
+node on the way down by what it sees around the place. So the probabilities of
+all tokens add up to 1, and a word that no text had before still has one, from
+its tokens. A document's score is the sum of the log-probabilities of its tokens.
+
+Every token of every document is predicted once in training. Each task improves
+the network on its own documents, and the networks are averaged, each row of
+weights by the number of examples that changed it. That is repeated for a few
+rounds, each with its share of the places.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
+import heapq
 from collections.abc import Callable, Iterator
 from typing import Any, NamedTuple
 
@@ -23,221 +24,258 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnisales.llm.corpus import map_texts, read_table
+from omnisales.llm.byte_pairs import default_vocabulary, library_encoder, parse_ranks
+from omnisales.llm.corpus import map_texts, read_table, small_batches
 from omnisales.session import checkpoint
 
-CLASSES = 128
-FREQUENT = 95  # class 0 is the edge of a text; the rest are word endings
-SLOTS = 8192  # words of a class are counted in this many slots, by a hash
 DIMENSIONS = 16
 NEIGHBOURS = (-2, -1, 1, 2)
-MASK_EVERY = 7
+REACH = 2
+MIXING = len(NEIGHBOURS) * DIMENSIONS
+UPPER = 63  # most tokens pass most of these nodes, so they are computed for all at once
 ROUNDS = 2
-RATE = 0.05
+RATE = 0.1
 BATCH = 1024
-CHUNK = 2048
 LARGEST_SCORE = 80.0
-KNOWN_WORDS = 500_000
-
-Network = list[np.ndarray]
-
-
-def plain(word: str) -> str:
-    """A word in lower case without marks around it."""
-    return word.strip("\"'.,;:!?()[]{}").lower()
-
-
-class Vocabulary(NamedTuple):
-    """The number of each frequent word's class, and the log-probability of every slot within its class."""
-
-    frequent: dict[str, int]
-    shares: np.ndarray
-
-    def slot(self, word: str) -> int:
-        """The slot of a plain word, counted through all classes."""
-        own = self.frequent.get(word)
-        if own:
-            return own * SLOTS
-        return (FREQUENT + 1 + zlib.crc32(word[-2:].encode()) % (CLASSES - FREQUENT - 1)) * SLOTS + zlib.crc32(word.encode()) % SLOTS
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """Every plain ``word`` of all texts and how often it occurs, ``n``."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            raw: Counter[str] = Counter()
-            for text in batch.column(0).to_pylist():
-                raw.update((text or "").split())
-            words: Counter[str] = Counter()
-            for word, n in raw.items():
-                words[plain(word)] += n
-            yield pa.RecordBatch.from_pydict({"word": list(words.keys()), "n": list(words.values())})
-
-    return docs.select("text").mapInArrow(tally, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_vocabulary(docs: DataFrame) -> Vocabulary:
-    """Classes and word frequencies from all texts; equally frequent words rank in alphabetic order.
+class TokenTree(NamedTuple):
+    """The way from the root to every token; nodes are numbered from the root on, by falling frequency.
 
-    The slots bound what comes to the driver, however many words the corpus has.
+    Going right at a node counts as 1, going left as -1. Token 0 is the edge of a text and has no way.
     """
-    counts = checkpoint(count_words(docs))
-    top = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-    vocabulary = Vocabulary({word: i + 1 for i, word in enumerate(top)}, np.empty(0))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots = [vocabulary.slot(word) for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64()), batch.column(1)], names=["slot", "n"])
-
-    found = counts.select("word", "n").mapInArrow(place, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    totals = np.zeros(CLASSES * SLOTS)
-    totals[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.float64)
-    by_class = totals.reshape(CLASSES, SLOTS) + 1  # words not met before are possible too
-    shares = np.log(by_class / by_class.sum(axis=1, keepdims=True))
-    shares[: FREQUENT + 1] = 0  # one word each
-    return vocabulary._replace(shares=shares.astype(np.float32).ravel())
-
-
-class KnownSlots(dict):
-    """The slots of words as they stand in texts."""
+    upper: np.ndarray  # per token, the turn at each of the upper nodes, 0 if it isn't passed
+    first: np.ndarray  # per token, where its lower nodes begin in the next two, and how many they are
+    count: np.ndarray
+    nodes: np.ndarray
+    turns: np.ndarray
+    biases: np.ndarray  # per node, the log-odds of going right over all texts
 
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
+    @property
+    def mixing(self) -> int:
+        """The network's first row of mixing weights, after one row for each token."""
+        return len(self.count)
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = slot = self.vocabulary.slot(plain(word))
-        return slot
+    @property
+    def deciding(self) -> int:
+        """The network's first row of a node."""
+        return self.mixing + MIXING
 
 
-def encode_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id``, the class of every word of its text, one byte each, and the words' summed log-probability ``within`` them."""
+def encode_tokens(docs: DataFrame, vocabulary: bytes) -> DataFrame:
+    """``doc_id`` and the ``tokens`` of every text, as 32-bit numbers one above their ids."""
 
     def make() -> Callable[[Any, str | None], Iterator[tuple]]:
-        known = KnownSlots(vocabulary)
+        encode = library_encoder(vocabulary)
 
         def row(doc_id: Any, text: str | None) -> Iterator[tuple]:
-            slots = np.array([known[word] for word in (text or "").split()], np.int32)
-            yield doc_id, (slots // SLOTS).astype(np.uint8).tobytes(), float(vocabulary.shares[slots].sum(dtype=np.float64))
+            yield doc_id, (np.array(encode(text or ""), np.int32) + 1).astype(np.int32).tobytes()
 
         return row
 
-    schema = pa.schema([("doc_id", pa.int64()), ("words", pa.binary()), ("within", pa.float64())])
-    return map_texts(docs, ["doc_id", "text"], "doc_id long, words binary, within double", schema, make)
+    schema = pa.schema([("doc_id", pa.int64()), ("tokens", pa.binary())])
+    return map_texts(docs, ["doc_id", "text"], "doc_id long, tokens binary", schema, make)
 
 
-def join_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The word classes of several texts in one array, with edges around each, and the places of the words."""
-    edge = b"\0\0"
-    line = np.frombuffer(edge + edge.join(texts) + edge, np.uint8).astype(np.intp)
-    return line, np.flatnonzero(line)
+def count_tokens(encoded: DataFrame, vocabulary: bytes) -> np.ndarray:
+    """How often every token of the vocabulary occurs in all texts."""
 
-
-def new_network() -> Network:
-    """Input weights for each neighbour, output weights and output biases."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, n = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int32), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"token": tokens.astype(np.int64), "n": n.astype(np.int64)})
+
+    found = encoded.select("tokens").mapInArrow(tally, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(max(parse_ranks(vocabulary).values()) + 2, np.int64)
+    counts[found["token"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return counts[1:]
+
+
+def token_tree(counts: np.ndarray) -> TokenTree:
+    """The Huffman tree of the tokens; those not met before are possible too, so each counts once more."""
+    size = len(counts)
+    weight = np.append(counts + 1, np.zeros(size - 1, np.int64))
+    parent, turn = np.zeros(2 * size - 1, np.int64), np.zeros(2 * size - 1, np.int8)
+    heap = [(n, i) for i, n in enumerate(weight[:size].tolist())]
+    heapq.heapify(heap)
+    biases = np.zeros(size - 1)
+    for new in range(size, 2 * size - 1):
+        (n, left), (m, right) = heapq.heappop(heap), heapq.heappop(heap)
+        parent[left] = parent[right] = new
+        turn[left], turn[right] = -1, 1
+        biases[2 * size - 2 - new] = np.log(m / n)
+        heapq.heappush(heap, (n + m, new))
+    upper = np.zeros((size + 1, UPPER), np.int8)
+    tokens, at, lower = np.arange(size), np.arange(size), []
+    while len(tokens := tokens[at < 2 * size - 2]):
+        at = at[at < 2 * size - 2]
+        node, way = 2 * size - 2 - parent[at], turn[at]
+        high = node < UPPER
+        upper[tokens[high] + 1, node[high]] = way[high]
+        lower.append(np.stack([tokens[~high] + 1, node[~high], way[~high]]))
+        at = parent[at]
+    token, nodes, turns = np.concatenate([np.zeros((3, 0), np.int64), *lower], axis=1)
+    order = np.argsort(token, kind="stable")
+    count = np.bincount(token, minlength=size + 1)
+    return TokenTree(upper, np.cumsum(count) - count, count, nodes[order].astype(np.int32), turns[order].astype(np.float32), biases)
+
+
+def new_network(tree: TokenTree) -> np.ndarray:
+    """Rows of weights for every token as a neighbour, for mixing the neighbours, and for every node.
+
+    The last weight of a node is its bias, so at first the network knows how frequent tokens are, and nothing else.
+    """
     random = np.random.default_rng(7)
-    inputs = random.normal(0, 0.1, (len(NEIGHBOURS), CLASSES, DIMENSIONS))
-    return [a.astype(np.float32) for a in (inputs, random.normal(0, 0.1, (DIMENSIONS, CLASSES)), np.zeros(CLASSES))]
-
-
-def _hidden(network: Network, line: np.ndarray, places: np.ndarray) -> np.ndarray:
-    total = network[0][0].take(line[places + NEIGHBOURS[0]], axis=0)
-    for weights, step in zip(network[0][1:], NEIGHBOURS[1:]):
-        total += weights.take(line[places + step], axis=0)
-    return np.tanh(total, out=total)
-
-
-def log_probabilities(network: Network, line: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The log-probability of the word at every place, given its neighbours."""
-    out = np.empty(len(places), np.float32)
-    ones, room = np.ones(CLASSES, np.float32), np.empty((CHUNK, CLASSES), np.float32)
-    # Hidden values lie between -1 and 1, so this keeps every score from overflowing without a look at each row.
-    highest = float((np.abs(network[1]).sum(axis=0) + network[2]).max())
-    biases = network[2] - max(0.0, highest - LARGEST_SCORE)
-    for i in range(0, len(places), CHUNK):
-        at = places[i : i + CHUNK]
-        scores = np.matmul(_hidden(network, line, at), network[1], out=room[: len(at)])
-        scores += biases
-        own = scores[np.arange(len(at)), line[at]]
-        out[i : i + CHUNK] = own - np.log(np.exp(scores, out=scores) @ ones)
-    return out
-
-
-def train_step(network: Network, squares: Network, line: np.ndarray, places: np.ndarray) -> None:
-    """Improve the network in place on a batch of masked words."""
-    hidden = _hidden(network, line, places)
-    error = hidden @ network[1] + network[2]
-    error = np.exp(error - error.max(axis=1, keepdims=True))
-    error /= error.sum(axis=1, keepdims=True)
-    error[np.arange(len(places)), line[places]] -= 1
-    error /= len(places)
-    back = (error @ network[1].T) * (1 - hidden**2)
-    one_hot = np.eye(CLASSES, dtype=np.float32)
-    slopes = [np.stack([one_hot[line[places + step]].T @ back for step in NEIGHBOURS]), hidden.T @ error, error.sum(axis=0)]
-    for weights, square, slope in zip(network, squares, slopes):
-        square += slope**2
-        weights -= RATE * slope / (np.sqrt(square) + 1e-6)
-
-
-def train_round(encoded: DataFrame, network: Network, turn: int) -> Network:
-    """One pass over all encoded texts: the average of the networks that the tasks arrive at."""
+    network = np.zeros((tree.deciding + len(tree.biases), DIMENSIONS), np.float32)
+    network[: tree.mixing] = random.normal(0, 0.3, (tree.mixing, DIMENSIONS))
+    network[tree.mixing : tree.deciding] = random.normal(0, 0.15, (MIXING, DIMENSIONS))
+    network[tree.deciding :, -1] = tree.biases
+    return network
+
+
+def windows(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tokens of several texts with edges around each, a stretch at a time, and the places to predict there.
+
+    Every token is a place of one stretch. Stretches overlap, so that all places have their neighbours.
+    """
+    edge = bytes(4 * REACH)
+    line = np.frombuffer(edge + edge.join(texts) + edge, np.int32)
+    for start in range(0, len(line) - 2 * REACH, BATCH):
+        part = line[start : start + BATCH + 2 * REACH]
+        places = np.flatnonzero(part[REACH:-REACH]) + REACH
+        if len(places):
+            yield part, places
+
+
+class Decisions:
+    """What the network decides on the ways to the tokens at some places; scores are positive where it goes the right way."""
+
+    def __init__(self, tree: TokenTree, network: np.ndarray, line: np.ndarray, places: np.ndarray):
+        own, known = line[places], network[line]
+        self.inputs = np.concatenate([known[places + step] for step in NEIGHBOURS], axis=1)
+        self.hidden = np.tanh(self.inputs @ network[tree.mixing : tree.deciding])
+        self.hidden[:, -1] = 1
+        self.turns = tree.upper[own].astype(np.float32)
+        self.scores = self.hidden @ network[tree.deciding : tree.deciding + UPPER].T
+        self.turns = self.turns[:, : self.scores.shape[1]]
+        self.scores *= self.turns
+        np.clip(self.scores, -LARGEST_SCORE, LARGEST_SCORE, out=self.scores)
+        count = tree.count[own]
+        self.place = np.repeat(np.arange(len(own)), count)
+        at = np.arange(len(self.place)) + np.repeat(tree.first[own] - np.cumsum(count) + count, count)
+        self.lower, self.lower_turns = tree.nodes[at] + tree.deciding, tree.turns[at]
+        self.lower_hidden, self.lower_weights = self.hidden[self.place], network[self.lower]
+        lower_scores = np.einsum("ij,ij->i", self.lower_hidden, self.lower_weights) * self.lower_turns
+        self.lower_scores = np.clip(lower_scores, -LARGEST_SCORE, LARGEST_SCORE)
+
+
+def log_probabilities(tree: TokenTree, network: np.ndarray, line: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The log-probability of the token at every place, given its neighbours."""
+    made = Decisions(tree, network, line, places)
+    against = np.exp(-made.scores)
+    against *= np.abs(made.turns)
+    return -np.log1p(against).sum(axis=1) - np.bincount(made.place, np.log1p(np.exp(-made.lower_scores)), len(places))
+
+
+class Training:
+    """A network that learns, and how many examples have changed each of its rows."""
+
+    def __init__(self, tree: TokenTree, network: np.ndarray):
+        self.tree, self.network = tree, network.copy()
+        self.squares, self.examples = np.zeros_like(network), np.zeros(len(network), np.int64)
+
+    def _change(self, rows: np.ndarray | slice, slopes: np.ndarray, examples: np.ndarray | int) -> None:
+        self.examples[rows] += examples
+        squares = self.squares[rows] + slopes**2
+        self.squares[rows] = squares
+        self.network[rows] -= RATE * slopes / (np.sqrt(squares) + 1e-6)
+
+    def _change_each(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        """Change rows that may repeat by the sum of their slopes."""
+        if len(rows):
+            order = np.argsort(rows)
+            rows = rows[order]
+            first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+            self._change(rows[first], np.add.reduceat(slopes[order], first, axis=0), np.diff(np.append(first, len(rows))))
+
+    def step(self, line: np.ndarray, places: np.ndarray) -> None:
+        """Learn to predict the tokens at some places."""
+        tree, made = self.tree, Decisions(self.tree, self.network, line, places)
+        upper, mixing = slice(tree.deciding, tree.deciding + UPPER), slice(tree.mixing, tree.deciding)
+        errors = -made.turns / (1 + np.exp(made.scores))
+        lower_errors = (-made.lower_turns / (1 + np.exp(made.lower_scores)))[:, None]
+        back = errors @ self.network[upper]
+        if len(made.place):
+            first = np.flatnonzero(np.append(True, made.place[1:] != made.place[:-1]))
+            back[made.place[first]] += np.add.reduceat(lower_errors * made.lower_weights, first, axis=0)
+        back *= 1 - made.hidden**2
+        by_neighbour = np.split(back @ self.network[mixing].T, len(NEIGHBOURS), axis=1)
+        by_token = np.zeros((len(line), DIMENSIONS), np.float32)
+        for step, slopes in zip(NEIGHBOURS, by_neighbour):
+            by_token[places + step] += slopes
+        self._change(upper, errors.T @ made.hidden, len(places))
+        self._change(mixing, made.inputs.T @ back, len(places))
+        self._change_each(made.lower, lower_errors * made.lower_hidden)
+        self._change_each(line, by_token)
+
+
+def train_round(encoded: DataFrame, tree: TokenTree, network: np.ndarray, turn: int) -> np.ndarray:
+    """The average of the networks that the tasks arrive at, each with this round's share of its places."""
+    names = [f"w{i}" for i in range(DIMENSIONS)]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, examples = [w.copy() for w in network], 0
-        squares = [np.zeros_like(w) for w in own]
-        for batch in batches:
-            line, places = join_texts(batch.column(0).to_pylist())
-            masked = np.random.default_rng(turn).permutation(places[turn::MASK_EVERY])
-            for i in range(0, len(masked), BATCH):
-                train_step(own, squares, line, masked[i : i + BATCH])
-            examples += len(masked)
-        if examples:
-            weights = np.concatenate([w.ravel() for w in own]).astype(np.float64)
-            yield pa.RecordBatch.from_pydict({"i": np.arange(len(weights)), "total": weights * examples, "n": np.full(len(weights), examples)})
-
-    found = encoded.select("words").mapInArrow(learn, "i long, total double, n long")
-    rows = found.groupBy("i").agg((F.sum("total") / F.sum("n")).alias("w")).orderBy("i").select("w").toPandas()
-    if rows.empty:
-        return network
-    parts = np.split(rows["w"].to_numpy(np.float32), np.cumsum([w.size for w in network])[:-1])
-    return [part.reshape(w.shape) for part, w in zip(parts, network)]
-
-
-def train_network(encoded: DataFrame) -> Network:
+        own, n = Training(tree, network), 0
+        for batch in small_batches(batches):
+            for line, places in windows(batch.column(0).to_pylist()):
+                if n % ROUNDS == turn:
+                    own.step(line, places)
+                n += 1
+        rows = np.flatnonzero(own.examples)
+        examples = own.examples[rows]
+        totals = own.network[rows].astype(np.float64) * examples[:, None]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (rows, examples, *totals.T)], names=["row", "n", *names])
+
+    found = encoded.select("tokens").mapInArrow(learn, "row long, n long, " + ", ".join(f"{w} double" for w in names))
+    means = found.groupBy("row").agg(*((F.sum(w) / F.sum("n")).alias(w) for w in names)).toPandas()
+    trained = network.copy()
+    trained[means["row"].to_numpy(np.int64)] = means[names].to_numpy(np.float32)
+    return trained
+
+
+def train_network(encoded: DataFrame, tree: TokenTree) -> np.ndarray:
     """The network that all encoded texts teach."""
-    network = new_network()
+    network = new_network(tree)
     for turn in range(ROUNDS):
-        network = train_round(encoded, network, turn)
+        network = train_round(encoded, tree, network, turn)
     return network
 
 
-def score_fluency(encoded: DataFrame, network: Network) -> DataFrame:
-    """``doc_id``, ``n_words``, the summed ``log_probability`` and its ``mean`` per word.
+def score_fluency(encoded: DataFrame, tree: TokenTree, network: np.ndarray) -> DataFrame:
+    """``doc_id``, ``n_tokens``, the summed ``log_probability`` and its ``mean`` per token.
 
-    Texts without words have the sum 0 and no mean.
+    Null and empty texts have the sum 0 and no mean.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(1).to_pylist()
-            lengths = np.array([len(t) for t in texts], np.int64)
-            totals = np.append(0.0, np.cumsum(log_probabilities(network, *join_texts(texts)), dtype=np.float64))
+            lengths = np.array([len(t) // 4 for t in texts], np.int64)
+            found = [log_probabilities(tree, network, *window) for window in windows(texts)]
+            totals = np.cumsum(np.concatenate([[0.0], *found]))
             ends = np.cumsum(lengths)
-            sums = totals[ends] - totals[ends - lengths] + batch.column(2).to_numpy()
+            sums = totals[ends] - totals[ends - lengths]
             means = pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(lengths), pa.array(sums), means], names=["doc_id", "n_words", "log_probability", "mean"]
+                [batch.column(0), pa.array(lengths), pa.array(sums), means], names=["doc_id", "n_tokens", "log_probability", "mean"]
             )
 
-    return encoded.select("doc_id", "words", "within").mapInArrow(score, "doc_id long, n_words long, log_probability double, mean double")
+    return encoded.select("doc_id", "tokens").mapInArrow(score, "doc_id long, n_tokens long, log_probability double, mean double")
 
 
 def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from all documents, and score all documents."""
-    documents = read_table(spark, data_dir, "documents")
-    encoded = checkpoint(encode_words(documents, learn_vocabulary(documents)))
-    return score_fluency(encoded, train_network(encoded))
+    vocabulary = default_vocabulary()
+    encoded = checkpoint(encode_tokens(read_table(spark, data_dir, "documents"), vocabulary))
+    tree = token_tree(count_tokens(encoded, vocabulary))
+    return score_fluency(encoded, tree, train_network(encoded, tree))

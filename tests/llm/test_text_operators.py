@@ -126,25 +126,38 @@ def test_toxic_words_are_found_in_held_out_texts(spark, documents):
     assert found == {i: int(i % 4 == 0) for i in range(400)} | {999: 0}
 
 
-def test_word_prediction_prefers_text_in_order(documents):
+def learn_fluency(encoded, vocabulary):
+    tree = fluency.token_tree(fluency.count_tokens(encoded, vocabulary))
+    return tree, fluency.train_network(encoded, tree)
+
+
+def test_token_prediction_prefers_text_in_order(documents, vocabulary):
     rows = [(i, "kan lor mist rev ten kar " * 200) for i in range(20)] + [(50, None)]
     shuffled = random.Random(1).sample(rows[0][1].split(), 1200)
-    vocabulary = fluency.learn_vocabulary(documents(rows))
-    encode = lambda r: fluency.encode_words(documents(r), vocabulary)
-    network = fluency.train_network(encode(rows))
-    scores = {r.doc_id: r for r in fluency.score_fluency(encode(rows + [(60, " ".join(shuffled))]), network).collect()}
+    encode = lambda r: fluency.encode_tokens(documents(r), vocabulary)
+    model = learn_fluency(encode(rows), vocabulary)
+    scores = {r.doc_id: r for r in fluency.score_fluency(encode(rows + [(60, " ".join(shuffled))]), *model).collect()}
     assert scores[0].mean > scores[60].mean and scores[50].mean is None and scores[50].log_probability == 0
 
 
-def test_rare_words_cost_more_than_common_ones_of_their_class(documents):
-    filler = " ".join(f"w{i} " * 9 for i in range(fluency.FREQUENT))
-    rows = [(1, filler), (2, "mostly " * 8 + "ghostly")]
-    vocabulary = fluency.learn_vocabulary(documents(rows))
-    common, rare, unknown = (vocabulary.shares[vocabulary.slot(w)] for w in ("mostly", "ghostly", "beastly"))
-    assert vocabulary.slot("mostly") // fluency.SLOTS == vocabulary.slot("ghostly") // fluency.SLOTS > fluency.FREQUENT
-    assert 0 > common > rare > unknown and vocabulary.shares[vocabulary.slot("w3")] == 0
-    ends = np.exp(vocabulary.shares.reshape(fluency.CLASSES, -1)[fluency.FREQUENT + 1 :].astype(float)).sum(axis=1)
-    assert np.allclose(ends, 1, atol=1e-3)
+def test_neighbours_tell_rare_words_of_one_ending_apart(documents, vocabulary):
+    filler = " ".join(f"{a}{b} " * 30 for a in "bcdfghjklm" for b in "aeiouwxyzt")  # a hundred words that are more frequent
+    rows = [(i, filler + "red green mostly blue white " + "cold warm ghostly wet dry ") for i in range(20)]
+    encode = lambda r: fluency.encode_tokens(documents(r), vocabulary)
+    model = learn_fluency(encode(rows), vocabulary)
+    tests = [(1, "red green mostly blue white cold warm ghostly wet dry"), (2, "red green ghostly blue white cold warm mostly wet dry")]
+    scores = {r.doc_id: r.log_probability for r in fluency.score_fluency(encode(tests), *model).collect()}
+    assert scores[1] > scores[2] + 1
+
+
+def test_token_probabilities_add_up_and_follow_counts():
+    counts = np.random.default_rng(3).integers(0, 50, 300) ** 2
+    tree = fluency.token_tree(counts)
+    network = fluency.new_network(tree)
+    score = lambda token: fluency.log_probabilities(tree, network, np.array([0, 5, token, 9, 0]), np.array([2]))[0]
+    assert np.allclose(np.exp([score(t + 1) for t in range(300)]), (counts + 1) / (counts + 1).sum(), rtol=1e-3)
+    network += np.random.default_rng(4).normal(0, 1, network.shape).astype(np.float32)
+    assert abs(np.exp([score(t + 1) for t in range(300)]).sum() - 1) < 1e-3
 
 
 def test_fingerprints_share_what_texts_share(documents):
