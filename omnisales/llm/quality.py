@@ -26,6 +26,8 @@ WINDOW = 5
 # How far above the upper quartile each share may lie at least, however alike the other documents are.
 MARGINS = {"symbol_share": 0.05, "repeated_line_share": 0.4, "capital_share": 0.2, "exclamation_share": 0.2}
 SPREADS = 6.0
+# How far a source's limit may lie above its language's. More than that is junk, however common it is in the source.
+EXCESS = {"symbol_share": 0.1, "repeated_line_share": 0.2, "capital_share": 0.2, "exclamation_share": 0.2}
 # Below this many documents a source says too little about what is usual.
 SMALLEST_GROUP = 100
 
@@ -93,17 +95,23 @@ def _limit(sketch: str, signal: str) -> Column:
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """The highest acceptable value of every signal, per ``source`` and ``lang``.
 
-    A source takes the stricter of its own limit and its language's, so that a
-    source full of junk doesn't make junk usual. Small sources take their
-    language's. Documents that fail the fixed rules don't shape the limits.
+    A source has its own limit, so code or formulas may be usual in one and not
+    in another. It can exceed the language's limit only so far, so that a source
+    full of junk doesn't make junk usual. Small sources take their language's.
+    Documents that fail the fixed rules don't shape the limits.
     """
     sketches = measured.where("not base_failed").groupBy("source", "lang").agg(
         F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(s).alias(s) for s in MARGINS)
     )
     by_language = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(s).alias(f"{s}_all") for s in MARGINS))
     both = sketches.alias("s").join(by_language.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
-    own = {s: F.when(F.col("n") >= SMALLEST_GROUP, _limit(s, s)) for s in MARGINS}
-    return both.select("s.source", "s.lang", *(F.least(own[s], _limit(f"{s}_all", s)).alias(f"{s}_limit") for s in MARGINS))
+
+    def limit(signal: str) -> Column:
+        usual = _limit(f"{signal}_all", signal)
+        own = F.least(_limit(signal, signal), usual + EXCESS[signal])
+        return F.when(F.col("n") >= SMALLEST_GROUP, own).otherwise(usual).alias(f"{signal}_limit")
+
+    return both.select("s.source", "s.lang", *map(limit, MARGINS))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

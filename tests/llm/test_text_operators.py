@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 
 from omnisales.llm import byte_pairs, fingerprints, fluency, near_copies, packing, pages, quality, repeated_passages, suffix_arrays, token_counts, toxicity
 
@@ -116,6 +117,16 @@ def test_quality_counts_and_limits(documents):
     assert not kept[1000] and not kept[1001] and all(kept[i] for i in range(150))
 
 
+def test_a_source_may_have_more_symbols_than_its_language_but_not_junk(documents):
+    """The junk is made up for the test."""
+    plain = [(i, " ".join(words(i, 50))) for i in range(1000)]
+    formulas = [(i, " ".join(words(i, 36) + [w + "|" for w in words(-i, 14)])) for i in range(1000, 1150)]
+    junk = [(i, " ".join(w + "%%%" for w in words(i, 50))) for i in range(2000, 2150)]
+    source = F.when(F.col("doc_id") < 1000, "plain").when(F.col("doc_id") < 2000, "formulas").otherwise("junk")
+    docs = documents(plain + formulas + junk).drop("kept").withColumn("source", source)
+    assert {r.doc_id for r in quality.judge_quality(docs).where("kept").collect()} == set(range(1150))
+
+
 def test_toxic_words_are_found_in_held_out_texts(spark, documents):
     """The insults are made up for the test."""
     rows = [(i, " ".join(words(i, 60) + (["zorgface"] * 2 if i % 4 == 0 else []))) for i in range(400)] + [(999, None)]
