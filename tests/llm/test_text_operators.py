@@ -187,6 +187,13 @@ def test_pages_keep_the_article_and_drop_shared_text(spark):
     assert texts == {1: "A&B c\none two", 2: ""} | {10 + i: f"Story {i} of {' '.join(words(i, 12))}" for i in range(5)}
 
 
+def test_names_inside_an_article_drop_furniture_but_no_content():
+    content = ('<header class="entry-header"><h1>Title</h1></header><section id="related-work">Work</section>'
+               '<h2 id="search-results">Results</h2><table class="market-share"><tr><td>Share</td></tr></table>')
+    furniture = '<div class="ad">x</div><div class="related-posts">x</div><div id="comments">x</div><ul class="social-share">x</ul>'
+    assert [text for text, _ in pages.page_blocks(f"<article>{content}{furniture}</article>")] == ["Title", "Work", "Results", "Share"]
+
+
 def test_empty_tables_give_no_rows(documents, vocabulary):
     none = documents([])
     for result in (near_copies.group_near_copies(none), repeated_passages.drop_repeats(none), packing.pack_documents(none, vocabulary),
