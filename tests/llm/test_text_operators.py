@@ -187,6 +187,13 @@ def test_pages_keep_the_article_and_drop_shared_text(spark):
     assert texts == {1: "A&B c\none two", 2: ""} | {10 + i: f"Story {i} of {' '.join(words(i, 12))}" for i in range(5)}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    story = " ".join(words(1, 60))
+    rows = [(i, f"http://a.example/{i}", f"<p>{story}</p>") for i in range(5)] + [(9, "http://a.example/9", f"<p>{' '.join(words(2, 60))}</p>")]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: story for i in range(5)} | {9: " ".join(words(2, 60))}
+
+
 def test_names_inside_an_article_drop_furniture_but_no_content():
     content = ('<header class="entry-header"><h1>Title</h1></header><section id="related-work">Work</section>'
                '<h2 id="search-results">Results</h2><table class="market-share"><tr><td>Share</td></tr></table>')
