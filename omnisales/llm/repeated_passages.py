@@ -67,17 +67,19 @@ class RangeHashes:
         return mixed ^ (mixed >> np.uint64(29))
 
 
-def find_runs(data: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, context hash, start and byte length of every run of valid string starts."""
+def find_runs(
+    data: np.ndarray, valid: np.ndarray, string: int = LENGTH, gram: int = ANCHOR
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, context hash, start and byte length of every run of valid starts of strings of ``string`` bytes."""
     none = np.empty(0, np.int64)
-    if len(data) < LENGTH or not valid.any():
+    if len(data) < string or not valid.any():
         return none, none, none, none
     hashes = RangeHashes(data)
-    grams = hashes.of(slice(0, len(data) - ANCHOR + 1), slice(ANCHOR, None))
+    grams = hashes.of(slice(0, len(data) - gram + 1), slice(gram, None))
     # The smallest hash of each string, the last of equals; the low bits hold its place.
     low = np.uint64((1 << 24) - 1)
     least = (grams & ~low) | (low - np.arange(len(grams), dtype=np.uint64))
-    width, reach = LENGTH - ANCHOR + 1, 1
+    width, reach = string - gram + 1, 1
     while reach < width:
         step = min(reach, width - reach)
         least = np.minimum(least[:-step], least[step:])
@@ -87,7 +89,7 @@ def find_runs(data: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarr
     first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
     counts = np.diff(np.append(first, len(starts)))
     begin = starts[first]
-    length = counts + LENGTH - 1
+    length = counts + string - 1
     context = hashes.of(begin, begin + length) ^ (length.astype(np.uint64) * BASE)
     return grams[anchors[first]].view(np.int64), context.view(np.int64), begin, length
 

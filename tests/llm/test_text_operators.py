@@ -194,6 +194,14 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r.page_id: r.text for r in found} == {i: story for i in range(5)} | {9: " ".join(words(2, 60))}
 
 
+def test_a_notice_on_few_pages_of_a_large_host_is_found(spark):
+    notice = "Welcome to this site, please read all of the other stories as well"
+    story = lambda i: " ".join(f"{w}{i}" for w in words(i, 12))
+    rows = [(i, f"http://a.example/{i}", f"<p>{story(i)}</p>" + f"<p>{notice}</p>" * (i % 1500 == 0)) for i in range(6000)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: story(i) for i in range(6000)}
+
+
 def test_names_inside_an_article_drop_furniture_but_no_content():
     content = ('<header class="entry-header"><h1>Title</h1></header><section id="related-work">Work</section>'
                '<h2 id="search-results">Results</h2><table class="market-share"><tr><td>Share</td></tr></table>')
