@@ -202,6 +202,14 @@ def test_a_notice_on_few_pages_of_a_large_host_is_found(spark):
     assert {r.page_id: r.text for r in found} == {i: story(i) for i in range(6000)}
 
 
+def test_crowded_anchors_find_the_same_boilerplate(spark, monkeypatch):
+    notice = "Welcome to this site, please read all of the other stories as well"
+    rows = [(i, f"http://a.example/{i}", f"<p>{' '.join(words(i, 12))}</p><p>{notice}</p>") for i in range(5)]
+    monkeypatch.setattr(pages, "CROWDED", 0)
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: " ".join(words(i, 12)) for i in range(5)}
+
+
 def test_names_inside_an_article_drop_furniture_but_no_content():
     content = ('<header class="entry-header"><h1>Title</h1></header><section id="related-work">Work</section>'
                '<h2 id="search-results">Results</h2><table class="market-share"><tr><td>Share</td></tr></table>')
