@@ -32,8 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80  # percent
 BANDS, BAND_VALUES = 42, 6
 PERMUTATIONS = BANDS * BAND_VALUES // 2
-# Signatures estimate similarity with a standard deviation of 2.5 points; this is 3.5 of them.
-ESTIMATE_SLACK = 0.09
+# Signatures estimate similarity with a standard deviation of 2.5 points; this is five of them.
+ESTIMATE_SLACK = 0.13
 BLOCK = 1000
 KNOWN_WORDS = 500_000
 

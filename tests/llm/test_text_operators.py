@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -108,6 +109,16 @@ def test_near_copies_equal_all_pairs(documents):
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+def test_a_low_estimate_leaves_the_decision_to_the_full_sets():
+    a = np.zeros(near_copies.BANDS * near_copies.BAND_VALUES, np.uint8)
+    b = a.copy()
+    b[int(0.69 * len(b)) :] = 1
+    both = {"block": [1, 1], "band": [0, 0], "side": [0, 0], "group": [1, 2], "doc_id": [1, 2], "signature": [a.tobytes(), b.tobytes()]}
+    lowest = near_copies.SIMILARITY / 100 - near_copies.ESTIMATE_SLACK
+    found = [r for batch in near_copies._compare_blocks(lowest, iter([pa.RecordBatch.from_pydict(both)])) for r in batch.to_pylist()]
+    assert [(r["doc_id"], r["partners"]) for r in found] == [(1, [2]), (2, [])]
+
+
 def test_quality_counts_and_limits(documents):
     text = "a b c d e f\na b c d e f\n\n#x !"
     assert quality.text_signals(text)[:5] == (14, 15, 1, 1, 12)
