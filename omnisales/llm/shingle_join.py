@@ -5,9 +5,8 @@ shingles mostly stand in other documents too can have a partner. These are found
 first: every batch of documents asks once per distinct shingle whether another
 batch has it, and the answers go back to the batch.
 
-The remaining sets meet in stars. In an order that puts shingles of one document
-first and then follows their hashes, two sets that are alike must share one of
-their first few. All documents with such a shingle join the star of the smallest
+The remaining sets meet in stars. With the rarest shingles first, two sets that
+are alike must share one of their first few. All documents with such a shingle join the star of the smallest
 id among them, so that most copies travel once, not once per shared shingle.
 
 Within a star, a document is looked up in the inverted lists of its shingles.
@@ -51,7 +50,7 @@ LOW_BITS = 40  # bits of a shingle's hash that are sent; the shard stands for th
 NOBODY = 0xFFFF
 
 QUESTIONS = "shard long, batch long, asked binary, asking binary, known binary, knowing binary, ids array<long>, sizes array<long>"
-ANSWERS = "batch long, members binary, owners binary, ids array<long>, sizes array<long>"
+ANSWERS = "batch long, members binary, owners binary, spread binary, ids array<long>, sizes array<long>"
 SETS = "doc_id long, n_shingles long, set_hash binary, members binary"
 
 
@@ -61,7 +60,7 @@ def _arrow(names: str, *kinds: pa.DataType) -> pa.Schema:
 
 _LONGS, _LONG, _BINARY = pa.list_(pa.int64()), pa.int64(), pa.binary()
 _QUESTIONS = _arrow("shard batch asked asking known knowing ids sizes", _LONG, _LONG, _BINARY, _BINARY, _BINARY, _BINARY, _LONGS, _LONGS)
-_ANSWERS = _arrow("batch members owners ids sizes", _LONG, _BINARY, _BINARY, _LONGS, _LONGS)
+_ANSWERS = _arrow("batch members owners spread ids sizes", _LONG, _BINARY, _BINARY, _BINARY, _LONGS, _LONGS)
 _SETS = _arrow("doc_id n_shingles set_hash members", _LONG, _LONG, _BINARY, _BINARY)
 
 
@@ -110,7 +109,7 @@ def _ask(size: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of every row, the shingles that other documents have as well."""
+    """Of every row, the shingles that other documents have as well, and how many batches have them."""
     for table in whole_groups(batches, "shard", 8 << 20, "asked"):
         questions = table.column("asked").to_pylist()
         lengths = [len(q) // (LOW_BITS // 8) for q in questions]
@@ -119,11 +118,12 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = values.view(np.uint64)[:, 0] | np.repeat(table.column("shard").to_numpy().astype(np.uint64) << np.uint64(LOW_BITS), lengths)
         asking = np.frombuffer(b"".join(table.column("asking").to_pylist()), np.uint16)
         _, place, count = np.unique(values, return_inverse=True, return_counts=True)
-        shared = (count[place] > 1) & (asking != NOBODY)
+        count = np.minimum(count, 0xFFFF).astype(np.uint16)[place]
+        shared = (count > 1) | (asking == NOBODY)
         ends = np.append(0, np.cumsum(shared))[np.append(0, np.cumsum(lengths))]
-        values, asking = values[shared], asking[shared]
+        values, asking, count = values[shared], asking[shared], count[shared]
         rows = [
-            (batch, values[a:b].tobytes() + known, asking[a:b].tobytes() + knowing, ids, sizes)
+            (batch, values[a:b].tobytes() + known, asking[a:b].tobytes() + knowing, count[a:b].tobytes() + bytes(len(knowing)), ids, sizes)
             for a, b, batch, known, knowing, ids, sizes in zip(
                 ends, ends[1:], *(table.column(c).to_pylist() for c in ("batch", "known", "knowing", "ids", "sizes"))
             )
@@ -148,8 +148,12 @@ def _gather(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 parts = list(parts)
                 ids, sizes = next((p["ids"], p["sizes"]) for p in parts if p["ids"] is not None)
                 members = np.frombuffer(b"".join(p["members"] for p in parts), np.uint64)
-                owners = np.frombuffer(b"".join(p["owners"] for p in parts), np.uint16)
-                order = np.lexsort((members, owners))
+                owners, spread = (np.frombuffer(b"".join(p[c] for p in parts), np.uint16) for c in ("owners", "spread"))
+                # What several documents of the batch have was asked once, on nobody's behalf.
+                _, place = np.unique(members, return_inverse=True)
+                batches_with = np.zeros(len(members), np.uint16)
+                np.maximum.at(batches_with, place, spread)
+                order = np.lexsort((members, batches_with[place], owners))
                 members, ends = members[order], np.searchsorted(owners[order], np.arange(len(ids) + 1))
                 for doc_id, n, a, b in zip(ids, sizes, ends, ends[1:]):
                     if doc_id is None or not n or b - a < least_shared(n, similarity):
@@ -164,7 +168,7 @@ def _gather(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
 
 def shared_shingles(docs: DataFrame, size: int, similarity: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, and for documents that can have a partner ``set_hash`` and ``members``.
+    """``doc_id``, ``n_shingles``, and for documents that can have a partner ``set_hash`` and ``members``, rarest first.
 
     ``docs`` must come in the same order each time it is read, as stored tables do.
     """
@@ -309,7 +313,7 @@ def link_sets(sets: DataFrame, similarity: int) -> DataFrame:
 
     def make() -> Callable[[int, int, bytes], Iterator[tuple]]:
         def row(doc_id: int, n: int, members: bytes) -> Iterator[tuple]:
-            # Shingles of one document come first and have no partner, so only the others of the first few are left.
+            # The rarest shingles are those of one document. They have no partner, so only the rest of the first few counts.
             own = np.frombuffer(members, np.int64)
             return ((key, doc_id) for key in own[: len(own) - least_shared(n, similarity) + 1].tolist())
 
@@ -351,9 +355,10 @@ def join_alike(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIM
     """
     sets = checkpoint(shared_shingles(docs, size, similarity))
     whole = sets.where("members is not null")
-    owners = checkpoint(whole.groupBy("set_hash").agg(F.min("doc_id").alias("owner")))
-    distinct_sets = whole.join(owners, "set_hash").where("doc_id = owner").dropDuplicates(["doc_id", "set_hash"])
-    linked = components(link_sets(checkpoint(distinct_sets.select("doc_id", "n_shingles", "members")), similarity)).toDF("owner", "linked")
+    same = [F.first(c).alias(c) for c in ("n_shingles", "members")]
+    distinct_sets = checkpoint(whole.groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"), *same))
+    owners = distinct_sets.select("set_hash", F.col("doc_id").alias("owner"))
+    linked = components(link_sets(distinct_sets.drop("set_hash"), similarity)).toDF("owner", "linked")
     own = sets.select("doc_id", "n_shingles", "set_hash").join(owners, "set_hash", "left").join(linked, "owner", "left")
     return own.select("doc_id", "n_shingles", F.coalesce("linked", "owner", "doc_id").alias("component_id"))
 
