@@ -46,7 +46,9 @@ STAR = 2000
 PROBE_COST = 0.01
 
 SHARD_CHARS = 1 << 22
-LOW_BITS = 40  # bits of a shingle's hash that are sent; the shard stands for the others
+ASKED_BYTES = 5  # what is sent of a shingle's hash; the shard stands for the rest
+MEMBER_BYTES = 6  # what a document keeps of it
+LOW_BITS = 8 * ASKED_BYTES
 NOBODY = 0xFFFF
 
 QUESTIONS = "shard long, batch long, asked binary, asking binary, known binary, knowing binary, ids array<long>, sizes array<long>"
@@ -68,6 +70,17 @@ def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
+def pack(values: np.ndarray, width: int) -> np.ndarray:
+    """The low ``width`` bytes of every value, one row each."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :width]
+
+
+def unpack(data: bytes, width: int) -> np.ndarray:
+    values = np.zeros((len(data) // width, 8), np.uint8)
+    values[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    return values.view(np.uint64)[:, 0]
+
+
 def _ask(size: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Deal the shingles of each batch of documents to shards, once per batch.
 
@@ -91,14 +104,17 @@ def _ask(size: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
             change = values[1:] != values[:-1]
             first, last = np.append(True, change)[: len(values)], np.append(change, True)[: len(values)]
             alone = first & last
-            known, knowing = values[~alone], owners[~alone]
+            # In the order of the documents, these rows compress better.
+            order = np.flatnonzero(~alone)[np.argsort(owners[~alone], kind="stable")]
+            known, knowing = pack(values[order], MEMBER_BYTES), owners[order]
             asked, asking = values[first], np.where(alone, owners, NOBODY)[first].astype(np.uint16)
             shard = (asked >> np.uint64(LOW_BITS)).astype(np.int64)
+            order = np.lexsort((asking, shard))
+            asked, asking = pack(asked[order], ASKED_BYTES), asking[order]
             starts = np.append(np.flatnonzero(np.append(True, shard[1:] != shard[:-1])[: len(shard)]), len(shard))
-            low_bytes = asked.view(np.uint8).reshape(-1, 8)[:, : LOW_BITS // 8]
             share = np.linspace(0, len(known), max(2, len(starts))).astype(int)
             rows = [
-                (shard[a], first_batch + number, low_bytes[a:b].tobytes(), asking[a:b].tobytes(), known[c:d].tobytes(), knowing[c:d].tobytes(), None, None)
+                (shard[a], first_batch + number, asked[a:b].tobytes(), asking[a:b].tobytes(), known[c:d].tobytes(), knowing[c:d].tobytes(), None, None)
                 for a, b, c, d in zip(starts, starts[1:], share, share[1:])
             ] or [(number % shards, first_batch + number, b"", b"", b"", b"", None, None)]
             i = number % len(rows)
@@ -112,16 +128,15 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of every row, the shingles that other documents have as well, and how many batches have them."""
     for table in whole_groups(batches, "shard", 8 << 20, "asked"):
         questions = table.column("asked").to_pylist()
-        lengths = [len(q) // (LOW_BITS // 8) for q in questions]
-        values = np.zeros((sum(lengths), 8), np.uint8)
-        values[:, : LOW_BITS // 8] = np.frombuffer(b"".join(questions), np.uint8).reshape(-1, LOW_BITS // 8)
-        values = values.view(np.uint64)[:, 0] | np.repeat(table.column("shard").to_numpy().astype(np.uint64) << np.uint64(LOW_BITS), lengths)
+        lengths = [len(q) // ASKED_BYTES for q in questions]
+        shards = table.column("shard").to_numpy().astype(np.uint64)
+        values = unpack(b"".join(questions), ASKED_BYTES) | np.repeat(shards << np.uint64(LOW_BITS), lengths)
         asking = np.frombuffer(b"".join(table.column("asking").to_pylist()), np.uint16)
         _, place, count = np.unique(values, return_inverse=True, return_counts=True)
         count = np.minimum(count, 0xFFFF).astype(np.uint16)[place]
         shared = (count > 1) | (asking == NOBODY)
         ends = np.append(0, np.cumsum(shared))[np.append(0, np.cumsum(lengths))]
-        values, asking, count = values[shared], asking[shared], count[shared]
+        values, asking, count = pack(values[shared], MEMBER_BYTES), asking[shared], count[shared]
         rows = [
             (batch, values[a:b].tobytes() + known, asking[a:b].tobytes() + knowing, count[a:b].tobytes() + bytes(len(knowing)), ids, sizes)
             for a, b, batch, known, knowing, ids, sizes in zip(
@@ -147,7 +162,7 @@ def _gather(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             for _, parts in groupby(table.to_pylist(), key=lambda r: r["batch"]):
                 parts = list(parts)
                 ids, sizes = next((p["ids"], p["sizes"]) for p in parts if p["ids"] is not None)
-                members = np.frombuffer(b"".join(p["members"] for p in parts), np.uint64)
+                members = unpack(b"".join(p["members"] for p in parts), MEMBER_BYTES)
                 owners, spread = (np.frombuffer(b"".join(p[c] for p in parts), np.uint16) for c in ("owners", "spread"))
                 # What several documents of the batch have was asked once, on nobody's behalf.
                 _, place = np.unique(members, return_inverse=True)
@@ -159,7 +174,7 @@ def _gather(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                     if doc_id is None or not n or b - a < least_shared(n, similarity):
                         rows.append((doc_id, n, None, None))
                         continue
-                    own = members[a:b].tobytes()
+                    own = pack(members[a:b], MEMBER_BYTES).tobytes()
                     # Only sets that are shared as a whole can be equal.
                     rows.append((doc_id, n, xxhash.xxh3_128_digest(own + (b"" if b - a == n else b"%d" % doc_id)), own))
             yield _record_batch(rows, _SETS)
@@ -291,7 +306,7 @@ def _search(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             for _, rows in groupby(table.to_pylist(), key=lambda r: r["block"]):
                 rows = sorted(rows, key=lambda r: r["doc_id"])
                 ids = [r["doc_id"] for r in rows]
-                sets = [np.frombuffer(r["members"], np.uint64).tolist() for r in rows]
+                sets = [unpack(r["members"], MEMBER_BYTES).tolist() for r in rows]
                 visitors = [i for i, r in enumerate(rows) if r["visits"]]
                 groups = Groups([r["group"] for r in rows])
                 found = link_block(sets, [r["n_shingles"] for r in rows], groups, visitors, similarity)
@@ -314,7 +329,7 @@ def link_sets(sets: DataFrame, similarity: int) -> DataFrame:
     def make() -> Callable[[int, int, bytes], Iterator[tuple]]:
         def row(doc_id: int, n: int, members: bytes) -> Iterator[tuple]:
             # The rarest shingles are those of one document. They have no partner, so only the rest of the first few counts.
-            own = np.frombuffer(members, np.int64)
+            own = unpack(members, MEMBER_BYTES)
             return ((key, doc_id) for key in own[: len(own) - least_shared(n, similarity) + 1].tolist())
 
         return row
