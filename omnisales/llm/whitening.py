@@ -3,7 +3,7 @@
 Every task keeps the mean and the eigendecomposition of the scatter of its rows.
 New rows enter as centred rank-one updates: the eigenvalues are the roots of a
 secular equation, and directions that an update doesn't touch, or that share an
-eigenvalue, are deflated and stay as they are. A thousand rows are first reduced
+eigenvalue, are deflated and stay as they are. Some thousand rows are first reduced
 to as many rows as they have dimensions, with the same scatter, so that their
 number doesn't set the number of updates.
 
@@ -31,7 +31,7 @@ from omnisales.session import checkpoint
 
 COMPONENTS = 32
 SCALE, OFFSET = 64, 1_000_000
-BLOCK_ROWS = 1000
+BLOCK_ROWS = 4000
 FAN_IN = 16
 NEGLIGIBLE = 1e-14
 LARGEST = 2.0**52
