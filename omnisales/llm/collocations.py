@@ -1,15 +1,13 @@
 """Collocations: phrases whose words stand together more often than their parts stand alone.
 
-All words are counted first. Phrases are then counted only where frequent words
-follow each other, as no phrase is more frequent than its words. A filter of fixed
-size tells them; if a vocabulary outgrows it, more words pass and the result is
-the same.
-
-Each task counts the windows of up to four words in a trie over word ids. Its
-leaves are hash containers, which burst into one container per second word when
-they grow crowded. When the trie is full, its largest subtrees leave it whole, as
-sorted runs. Spark merges the runs of all tasks by the first two words, and the
-windows' counts add up to those of every phrase that begins them.
+Hashes of all phrases are counted first, which tells the frequent ones by a filter
+of fixed size. If a corpus outgrows it, more phrases pass and the result is the same.
+
+Each task then counts, at every word, the longest frequent phrase that begins there,
+in a trie over word ids. Its leaves are hash containers, which burst into one
+container per second word when they grow crowded. When the trie is full, its largest
+subtrees leave it whole, as sorted runs. Spark merges the runs of all tasks by the
+first two words, and the counts add up to those of every phrase that begins another.
 """
 
 from __future__ import annotations
@@ -25,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omnisales.llm.corpus import read_table, small_batches
+from omnisales.llm.repeated_passages import whole_groups
+from omnisales.llm.shingle_join import ASKED_BYTES, LOW_BITS, pack, unpack
 from omnisales.session import checkpoint
 
 LEAST = 30
@@ -37,15 +37,19 @@ TRIE_ENTRIES = 400_000
 CONTAINER_ENTRIES = 2000
 KNOWN_WORDS = 500_000
 
-FILTER_CHUNKS, CHUNK_BITS = 128, 1 << 19
+FILTER_BITS, CHUNK_BITS = 1 << 27, 1 << 20
+SHARD_WORDS = 500_000
+HELD_PHRASES = 4_000_000
+STEP, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
-# Between pieces no phrase is counted; within them only blanks and tabs separate words.
-PIECE_ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
+# No phrase goes on beyond a piece. A dot ends each, and can't be part of a word.
+END = b"."
+PIECE_ENDS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", END * 9)
 
 
-def split_pieces(text: str | None) -> list[bytes]:
-    """Pieces of a text between punctuation marks or line breaks, A to Z in lower case."""
-    return (text or "").encode().lower().translate(PIECE_ENDS).split(b"\n")
+def split_words(text: str | None) -> list[bytes]:
+    """The words of a text, A to Z in lower case, with ``END`` after every piece."""
+    return ((text or "").encode().lower().translate(PIECE_ENDS) + END).replace(END, b" . ").split()
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -60,13 +64,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def counted() -> Iterator[pa.RecordBatch]:
         for lang, words in counts.items():
-            if words:
-                yield _batch([(lang, word.decode(), n) for word, n in words.items()], _COUNTS)
+            if len(words) > (END in words):
+                yield _batch([(lang, word.decode(), n) for word, n in words.items() if word != END], _COUNTS)
         counts.clear()
 
     for batch in small_batches(batches):
         for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-            counts[lang].update(b" ".join(split_pieces(text)).split())
+            counts[lang].update(split_words(text))
         if sum(map(len, counts.values())) > KNOWN_WORDS:
             yield from counted()
     yield from counted()
@@ -77,65 +81,132 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(_count_words, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _word_hash(lang: str, word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word, xxhash.xxh3_64_intdigest(lang))
+class WordHashes(dict):
+    """64-bit hashes of a language's words; 0 for the end of a piece."""
 
+    def __init__(self, lang: str):
+        super().__init__()
+        self.seed = xxhash.xxh3_64_intdigest(lang)
+
+    def __missing__(self, word: bytes) -> int:
+        value = 0 if word == END else xxhash.xxh3_64_intdigest(word, self.seed)
+        if len(word) < 100:
+            if len(self) >= KNOWN_WORDS:
+                self.clear()
+            self[word] = value
+        return value
 
-class WordFilter:
-    """A Bloom filter of fixed size: true for every word that it holds, and for few others."""
 
-    def __init__(self, chunks: dict[int, bytes]):
-        self.chunks = chunks
+class PhraseHashes:
+    """Hashes of all phrases in a batch of texts."""
+
+    def __init__(self) -> None:
+        self.stores: dict[str, WordHashes] = {}
+
+    def words(self, batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, list[str], np.ndarray]:
+        """Words of all texts in turn, their hashes, the texts' languages and where each text ends."""
+        words, values, ends = [], [], []
+        langs, texts = (c.to_pylist() for c in batch.columns)
+        for lang, text in zip(langs, texts):
+            own = split_words(text)
+            store = self.stores.setdefault(lang, WordHashes(lang))
+            values.append(np.fromiter(map(store.__getitem__, own), np.uint64, len(own)))
+            words += own
+            ends.append(len(words))
+        return words, np.concatenate(values), langs, np.array(ends)
 
     @staticmethod
-    def places(value: int) -> tuple[int, int, int]:
-        return value % CHUNK_BITS, (value >> 19) % CHUNK_BITS, (value >> 38) % CHUNK_BITS
+    def phrases(values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For 2 to 4 words: the hash of the phrase that begins at each word, and whether there is one."""
+        joined, whole = values, values != 0
+        for k in range(1, LONGEST):
+            following = np.append(values[k:], np.zeros(min(k, len(values)), np.uint64))
+            joined = joined * STEP + following
+            joined ^= joined >> np.uint64(31)
+            whole = whole & (following != 0)
+            yield joined, whole
 
-    def holds(self, value: int) -> bool:
-        chunk = self.chunks.get(value >> 57)
-        return chunk is not None and all(chunk[p >> 3] >> (p & 7) & 1 for p in self.places(value))
 
+def filter_places(values: np.ndarray) -> list[np.ndarray]:
+    """Three bits of the filter for each phrase, by the part of its hash that is sent."""
+    mixed = (values & np.uint64((1 << LOW_BITS) - 1)) * MIX
+    return [(mixed >> np.uint64(shift)) % np.uint64(FILTER_BITS) for shift in (0, 18, 37)]
 
-def word_filter(words: DataFrame) -> WordFilter:
-    """The filter of the words in ``words``, built chunk by chunk; at most 8 MB reach the driver."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for lang, word in zip(*(c.to_pylist() for c in batch.columns)):
-                value = _word_hash(lang, word.encode())
-                rows += [(value >> 57, place) for place in WordFilter.places(value)]
-            if rows:
-                yield _batch(rows, pa.schema([("chunk", pa.int32()), ("place", pa.int32())]))
+class PhraseFilter:
+    """A Bloom filter of fixed size: true for every phrase that it holds, and for few others."""
 
-    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(CHUNK_BITS, bool))
-        for batch in batches:
-            chunk, place = (c.to_numpy() for c in batch.columns)
-            for c in np.unique(chunk):
-                bits[int(c)][place[chunk == c]] = True
-        if bits:
-            yield _batch([(c, np.packbits(b, bitorder="little").tobytes()) for c, b in bits.items()], pa.schema([("chunk", pa.int32()), ("bits", pa.binary())]))
+    def __init__(self, chunks: dict[int, bytes]):
+        empty = bytes(CHUNK_BITS // 8)
+        self.bits = b"".join(chunks.get(i, empty) for i in range(FILTER_BITS // CHUNK_BITS))
 
-    places = words.select("lang", "phrase").mapInArrow(hashed, "chunk int, place int")
-    chunks = places.repartition("chunk").mapInArrow(filled, "chunk int, bits binary")
-    return WordFilter({r.chunk: bytes(r.bits) for r in chunks.collect()})
+    def holds(self, values: np.ndarray) -> np.ndarray:
+        bits, found = np.frombuffer(self.bits, np.uint8), np.ones(len(values), bool)
+        for places in filter_places(values):
+            found &= (bits[places >> np.uint64(3)] >> (places % np.uint64(8)).astype(np.uint8) & 1).astype(bool)
+        return found
 
 
-class WordIds(dict):
-    """Numbers of a language's frequent words, in the order met; 0 for the others."""
+def _hash_phrases(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of phrase hashes, dealt to shards; 255 stands for all higher counts."""
+    schema = pa.schema([("shard", pa.int64()), ("phrases", pa.binary()), ("counts", pa.binary())])
 
-    def __init__(self, lang: str, frequent: WordFilter, names: list[tuple[str, bytes]]):
-        super().__init__()
-        self.lang, self.frequent, self.names = lang, frequent, names
+    def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        values, counts = np.unique(np.concatenate(held), return_counts=True)
+        if len(values):
+            shard = ((values >> np.uint64(LOW_BITS)) * np.uint64(shards) >> np.uint64(64 - LOW_BITS)).astype(np.int64)
+            starts = np.append(np.flatnonzero(np.append(True, shard[1:] != shard[:-1])), len(shard))
+            sent, counts = pack(values, ASKED_BYTES), np.minimum(counts, 255).astype(np.uint8)
+            yield _batch([(shard[a], sent[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(starts, starts[1:])], schema)
 
-    def __missing__(self, word: bytes) -> int:
-        known = 0
-        if self.frequent.holds(_word_hash(self.lang, word)):
-            known = len(self.names)
-            self.names.append((self.lang, escape(word)))
-        self[word] = known
-        return known
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, held, amount = PhraseHashes(), [], 0
+        for batch in small_batches(batches):
+            for joined, whole in hashes.phrases(hashes.words(batch)[1]):
+                held.append(joined[whole])
+                amount += len(held[-1])
+            if amount > HELD_PHRASES:
+                yield from counted(held)
+                held, amount = [], 0
+        if held:
+            yield from counted(held)
+
+    return run
+
+
+def _frequent_places(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The filter's bits for all phrases that occur ``least`` times or more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "shard", 8 << 20, "phrases"):
+            phrases, counts = table.column("phrases").to_pylist(), b"".join(table.column("counts").to_pylist())
+            shard = np.repeat(table.column("shard").to_numpy().astype(np.uint64), [len(p) // ASKED_BYTES for p in phrases])
+            values = unpack(b"".join(phrases), ASKED_BYTES) | shard << np.uint64(LOW_BITS)
+            found, place = np.unique(values, return_inverse=True)
+            frequent = found[np.bincount(place, np.frombuffer(counts, np.uint8)) >= min(least, 255)]
+            places = np.concatenate(filter_places(frequent)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(places // CHUNK_BITS), pa.array(places % CHUNK_BITS)], names=["chunk", "place"])
+
+    return run
+
+
+def _fill_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bits: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(CHUNK_BITS, bool))
+    for batch in batches:
+        chunk, place = (c.to_numpy() for c in batch.columns)
+        for c in np.unique(chunk):
+            bits[int(c)][place[chunk == c]] = True
+    if bits:
+        yield _batch([(c, np.packbits(b, bitorder="little").tobytes()) for c, b in bits.items()], pa.schema([("chunk", pa.int32()), ("bits", pa.binary())]))
+
+
+def phrase_filter(texts: DataFrame, n_words: int, least: int) -> PhraseFilter:
+    """The filter of frequent phrases, built chunk by chunk; at most 16 MB reach the driver."""
+    shards = min(1 << (64 - LOW_BITS), max(256, n_words // SHARD_WORDS))
+    hashed = texts.mapInArrow(_hash_phrases(shards), "shard long, phrases binary, counts binary")
+    places = hashed.repartition("shard").sortWithinPartitions("shard").mapInArrow(_frequent_places(least), "chunk int, place int")
+    chunks = places.repartition("chunk").mapInArrow(_fill_chunks, "chunk int, bits binary")
+    return PhraseFilter({r.chunk: bytes(r.bits) for r in chunks.collect()})
 
 
 def escape(word: bytes) -> bytes:
@@ -149,30 +220,30 @@ def unescape(phrase: str) -> str:
 
 
 class PhraseTrie:
-    """Counts of word windows: first words lead to containers, crowded ones by way of the second word."""
+    """Counts of phrases: first words lead to containers, crowded ones by way of the second word."""
 
     def __init__(self) -> None:
         self.containers: dict[int, dict[tuple[int, ...], int]] = {}
         self.burst: dict[int, dict[int, dict[tuple[int, ...], int]]] = {}
         self.entries = 0
 
-    def add(self, first: int, rest: tuple[int, ...]) -> None:
+    def add(self, first: int, rest: tuple[int, ...], n: int) -> None:
         if first in self.burst:
             container, rest = self.burst[first].setdefault(rest[0], {}), rest[1:]
         else:
             container = self.containers.setdefault(first, {})
         if rest in container:
-            container[rest] += 1
+            container[rest] += n
             return
-        container[rest] = 1
+        container[rest] = n
         self.entries += 1
         if len(container) > CONTAINER_ENTRIES and first not in self.burst:
             children = self.burst[first] = {}
-            for (second, *others), n in self.containers.pop(first).items():
-                children.setdefault(second, {})[tuple(others)] = n
+            for (second, *others), count in self.containers.pop(first).items():
+                children.setdefault(second, {})[tuple(others)] = count
 
     def take_subtree(self, first: int) -> Iterator[tuple[tuple[int, ...], int]]:
-        """Remove all windows that begin with ``first``, and return them with their counts."""
+        """Remove all phrases that begin with ``first``, and return them with their counts."""
         found = [((first, *rest), n) for rest, n in self.containers.pop(first, {}).items()]
         for second, container in self.burst.pop(first, {}).items():
             found += [((first, second, *rest), n) for rest, n in container.items()]
@@ -185,46 +256,52 @@ class PhraseTrie:
         return sorted(sizes, key=sizes.__getitem__, reverse=True)
 
 
-def _count_windows(frequent: WordFilter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count_phrases(frequent: PhraseFilter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """At every word, the longest frequent phrase that begins there, as sorted runs with counts."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, names, vocabularies = PhraseTrie(), [("", b"")], {}
+        hashes, trie = PhraseHashes(), PhraseTrie()
+        ids: dict[tuple[str, bytes], int] = {}
 
         def spill(entries_left: int) -> Iterator[pa.RecordBatch]:
-            rows: list[tuple[str, bytes, int]] = []
+            names, rows = list(ids), []
             for first in trie.largest_first():
                 if trie.entries <= entries_left:
                     break
                 lang = names[first][0]
-                rows += sorted((lang, b"\0".join([names[i][1] for i in window]), n) for window, n in trie.take_subtree(first))
+                rows += sorted((lang, b"\0".join([escape(names[i][1]) for i in phrase]), n) for phrase, n in trie.take_subtree(first))
                 if len(rows) > 10_000:
                     yield _batch(rows, _COUNTS)
                     rows = []
             if rows:
                 yield _batch(rows, _COUNTS)
 
-        for batch in small_batches(batches, 100):
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = vocabularies.setdefault(lang, WordIds(lang, frequent, names))
-                for piece in split_pieces(text):
-                    words = [ids[word] for word in piece.split()]
-                    if len(words) < 2:
-                        continue
-                    words += [0] * (LONGEST - 1)
-                    for first, second, third, fourth in zip(words, words[1:], words[2:], words[3:]):
-                        if first and second:
-                            trie.add(first, (second, third, fourth) if third and fourth else (second, third) if third else (second,))
-                    if trie.entries > TRIE_ENTRIES:
-                        yield from spill(TRIE_ENTRIES // 2)
-            if sum(map(len, vocabularies.values())) > KNOWN_WORDS:
+        for batch in small_batches(batches):
+            words, values, langs, ends = hashes.words(batch)
+            longest, length = np.zeros(len(values), np.uint64), np.ones(len(values), np.int64)
+            for k, (joined, whole) in enumerate(hashes.phrases(values), 2):
+                at = np.flatnonzero(whole & (length == k - 1))
+                at = at[frequent.holds(joined[at])]
+                longest[at], length[at] = joined[at], k
+            begins = np.flatnonzero(length > 1)
+            _, first, counts = np.unique(longest[begins], return_index=True, return_counts=True)
+            first = begins[first]
+            for i, k, text, n in zip(first.tolist(), length[first].tolist(), np.searchsorted(ends, first, "right").tolist(), counts.tolist()):
+                lang = langs[text]
+                phrase = [ids.setdefault((lang, word), len(ids)) for word in words[i : i + k]]
+                trie.add(phrase[0], tuple(phrase[1:]), n)
+            if len(ids) > KNOWN_WORDS:
                 yield from spill(0)
-                names[1:], vocabularies = [], {}
+                ids.clear()
+            elif trie.entries > TRIE_ENTRIES:
+                yield from spill(TRIE_ENTRIES // 2)
         yield from spill(0)
 
     return run
 
 
 def _sum_beginnings(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of all phrases that begin the sorted windows, where they reach ``least``."""
+    """Counts of all phrases that begin the sorted ones, where they reach ``least``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: tuple[str | None, str | None] = (None, None)
@@ -261,10 +338,10 @@ def _sum_beginnings(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return run
 
 
-def phrase_counts(texts: DataFrame, frequent: WordFilter, least: int = LEAST) -> DataFrame:
+def phrase_counts(texts: DataFrame, n_words: int, least: int = LEAST) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` for phrases of 2 to 4 words that occur ``least`` times or more."""
     schema = "lang string, phrase string, n long"
-    runs = texts.mapInArrow(_count_windows(frequent), schema)
+    runs = texts.mapInArrow(_count_phrases(phrase_filter(texts, n_words, least)), schema)
     merged = runs.repartition("lang", F.substring_index("phrase", "\0", 2)).sortWithinPartitions("lang", "phrase")
     return merged.mapInArrow(_sum_beginnings(least), schema)
 
@@ -286,8 +363,9 @@ def mine_collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> Da
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     words = checkpoint(word_counts(texts))
-    frequent = words.where(F.col("n") >= least)
-    counts = checkpoint(phrase_counts(texts, word_filter(frequent), least).unionByName(frequent))
+    sizes = checkpoint(words.groupBy("lang").agg(F.sum("n").alias("n")))
+    n_words = sizes.agg(F.sum("n")).first()[0] or 0
+    counts = checkpoint(phrase_counts(texts, n_words, least).unionByName(words.where(F.col("n") >= least)))
 
     length = F.size(F.split("phrase", " "))
     candidates = counts.withColumn("length", length).where("length > 1").withColumnRenamed("n", "a")
@@ -305,7 +383,6 @@ def mine_collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> Da
 
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-    sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return best.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 
 from omnisales.llm import collocations
@@ -55,27 +56,27 @@ def test_phrases_equal_plain_counting(spark):
     assert len(want) > 60 and mined(spark, rows, least=5, top=40) == want
 
 
-class AllWords:
-    def holds(self, value: int) -> bool:
-        return True
+class AllPhrases:
+    def holds(self, values: np.ndarray) -> np.ndarray:
+        return np.ones(len(values), bool)
 
 
 def test_a_full_trie_and_vocabulary_change_nothing(monkeypatch):
     rows = invented(2, 300)
-    batch = pa.RecordBatch.from_pylist([{"lang": lang or "und", "text": text} for lang, text in rows])
+    batches = [pa.RecordBatch.from_pylist([{"lang": lang or "und", "text": text} for lang, text in rows[i : i + 10]]) for i in range(0, len(rows), 10)]
 
-    def windows() -> tuple[Counter, int]:
-        runs = [r for b in collocations._count_windows(AllWords())(iter([batch])) for r in b.to_pylist()]
+    def phrases() -> tuple[Counter, int]:
+        runs = [r for b in collocations._count_phrases(AllPhrases())(iter(batches)) for r in b.to_pylist()]
         sums = Counter()
         for r in runs:
             sums[r["lang"], r["phrase"]] += r["n"]
         return sums, len(runs)
 
-    want, once = windows()
+    want, once = phrases()
     monkeypatch.setattr(collocations, "TRIE_ENTRIES", 50)
     monkeypatch.setattr(collocations, "CONTAINER_ENTRIES", 3)
     monkeypatch.setattr(collocations, "KNOWN_WORDS", 8)
-    found, spilled = windows()
+    found, spilled = phrases()
     assert found == want and spilled > once == len(want)
 
 
