@@ -6,14 +6,17 @@ of fixed size. If a corpus outgrows it, more phrases pass and the result is the
 Each task then counts, at every word, the longest frequent phrase that begins there,
 in a trie over word ids. Its leaves are hash containers, which burst into one
 container per second word when they grow crowded. When the trie is full, its largest
-subtrees leave it whole, as sorted runs. Spark merges the runs of all tasks by the
-first two words, and the counts add up to those of every phrase that begins another.
+subtrees leave it whole, as sorted runs. The runs of all tasks are merged shard by
+shard, as the first two words deal them, and the counts add up to those of every phrase that begins another.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from heapq import merge
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -35,11 +38,12 @@ NO_LANGUAGE = "und"
 
 TRIE_ENTRIES = 400_000
 CONTAINER_ENTRIES = 2000
-KNOWN_WORDS = 500_000
+COUNTED_WORDS = 500_000
+KNOWN_WORDS = 200_000
 
 FILTER_BITS, CHUNK_BITS = 1 << 27, 1 << 20
 SHARD_WORDS = 500_000
-HELD_PHRASES = 4_000_000
+HELD_PHRASES = 2_000_000
 STEP, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 # No phrase goes on beyond a piece. A dot ends each, and can't be part of a word.
@@ -57,6 +61,7 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 _COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
+_RUNS = pa.schema([("shard", pa.int64()), ("phrases", pa.list_(pa.binary())), ("counts", pa.list_(pa.int64()))])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +76,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
             counts[lang].update(split_words(text))
-        if sum(map(len, counts.values())) > KNOWN_WORDS:
+        if sum(map(len, counts.values())) > COUNTED_WORDS:
             yield from counted()
     yield from counted()
 
@@ -200,9 +205,8 @@ def _fill_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch([(c, np.packbits(b, bitorder="little").tobytes()) for c, b in bits.items()], pa.schema([("chunk", pa.int32()), ("bits", pa.binary())]))
 
 
-def phrase_filter(texts: DataFrame, n_words: int, least: int) -> PhraseFilter:
+def phrase_filter(texts: DataFrame, shards: int, least: int) -> PhraseFilter:
     """The filter of frequent phrases, built chunk by chunk; at most 16 MB reach the driver."""
-    shards = min(1 << (64 - LOW_BITS), max(256, n_words // SHARD_WORDS))
     hashed = texts.mapInArrow(_hash_phrases(shards), "shard long, phrases binary, counts binary")
     places = hashed.repartition("shard").sortWithinPartitions("shard").mapInArrow(_frequent_places(least), "chunk int, place int")
     chunks = places.repartition("chunk").mapInArrow(_fill_chunks, "chunk int, bits binary")
@@ -214,9 +218,8 @@ def escape(word: bytes) -> bytes:
     return word.replace(b"\x01", b"\x01\x02").replace(b"\0", b"\x01\x01")
 
 
-def unescape(phrase: str) -> str:
-    """The words of a phrase with blanks between them."""
-    return phrase.replace("\0", " ").replace("\x01\x01", "\0").replace("\x01\x02", "\x01")
+def unescape(word: bytes) -> str:
+    return word.replace(b"\x01\x01", b"\0").replace(b"\x01\x02", b"\x01").decode()
 
 
 class PhraseTrie:
@@ -256,25 +259,26 @@ class PhraseTrie:
         return sorted(sizes, key=sizes.__getitem__, reverse=True)
 
 
-def _count_phrases(frequent: PhraseFilter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """At every word, the longest frequent phrase that begins there, as sorted runs with counts."""
+def _count_phrases(frequent: PhraseFilter, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """At every word, the longest frequent phrase that begins there, as sorted runs with counts.
+
+    A phrase is its language and its words. The first two words choose the shard.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, trie = PhraseHashes(), PhraseTrie()
         ids: dict[tuple[str, bytes], int] = {}
 
         def spill(entries_left: int) -> Iterator[pa.RecordBatch]:
-            names, rows = list(ids), []
+            names, runs = list(ids), defaultdict(list)
             for first in trie.largest_first():
                 if trie.entries <= entries_left:
                     break
-                lang = names[first][0]
-                rows += sorted((lang, b"\0".join([escape(names[i][1]) for i in phrase]), n) for phrase, n in trie.take_subtree(first))
-                if len(rows) > 10_000:
-                    yield _batch(rows, _COUNTS)
-                    rows = []
-            if rows:
-                yield _batch(rows, _COUNTS)
+                for numbers, n in trie.take_subtree(first):
+                    phrase = [escape(names[first][0].encode()), *(escape(names[i][1]) for i in numbers)]
+                    runs[xxhash.xxh3_64_intdigest(b"\0".join(phrase[:3])) % shards].append((b"\0".join(phrase), n))
+            if runs:
+                yield _batch([(shard, *map(list, zip(*sorted(run)))) for shard, run in runs.items()], _RUNS)
 
         for batch in small_batches(batches):
             words, values, langs, ends = hashes.words(batch)
@@ -300,50 +304,41 @@ def _count_phrases(frequent: PhraseFilter) -> Callable[[Iterator[pa.RecordBatch]
     return run
 
 
-def _sum_beginnings(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of all phrases that begin the sorted ones, where they reach ``least``."""
-
+def count_beginnings(phrases: Iterable[tuple[bytes, int]], least: int) -> Iterator[tuple[str, str, int]]:
+    """Language, words and count of all phrases that begin the sorted ones, where they reach ``least``."""
+    last: list[bytes] = []
+    sums = [0] * (LONGEST + 2)
+    for phrase, n in chain(phrases, [(b"", 0)]):
+        parts = phrase.split(b"\0")
+        same = 0
+        while same < min(len(last), len(parts)) and last[same] == parts[same]:
+            same += 1
+        for i in range(max(same + 1, 3), len(last) + 1):
+            if sums[i] >= least:
+                yield unescape(last[0]), " ".join(map(unescape, last[1:i])), sums[i]
+            sums[i] = 0
+        last = parts
+        for i in range(3, len(last) + 1):
+            sums[i] += n
+
+
+def _merge_runs(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: tuple[str | None, str | None] = (None, None)
-        words: list[str] = []
-        sums = [0] * (LONGEST + 1)
-        rows: list[tuple[str, str, int]] = []
-
-        def close(depth: int) -> None:
-            """End all open phrases of more than ``depth`` words."""
-            for i in range(max(depth + 1, 2), len(words) + 1):
-                if sums[i] >= least:
-                    rows.append((last[0], unescape("\0".join(words[:i])), sums[i]))
-                sums[i] = 0
-
-        for batch in batches:
-            for lang, phrase, n in zip(*(batch.column(c).to_pylist() for c in ("lang", "phrase", "n"))):
-                if (lang, phrase) != last:
-                    following = phrase.split("\0")
-                    same = 0
-                    if lang == last[0]:
-                        while same < min(len(words), len(following)) and words[same] == following[same]:
-                            same += 1
-                    close(same)
-                    last, words = (lang, phrase), following
-                for i in range(2, len(words) + 1):
-                    sums[i] += n
+        for table in whole_groups(batches, "shard", 8 << 20, "phrases"):
+            rows = []
+            for _, runs in groupby(zip(*(table.column(c).to_pylist() for c in _RUNS.names)), key=itemgetter(0)):
+                rows += count_beginnings(merge(*(zip(phrases, counts) for _, phrases, counts in runs)), least)
             if rows:
                 yield _batch(rows, _COUNTS)
-                rows.clear()
-        close(0)
-        if rows:
-            yield _batch(rows, _COUNTS)
 
     return run
 
 
 def phrase_counts(texts: DataFrame, n_words: int, least: int = LEAST) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` for phrases of 2 to 4 words that occur ``least`` times or more."""
-    schema = "lang string, phrase string, n long"
-    runs = texts.mapInArrow(_count_phrases(phrase_filter(texts, n_words, least)), schema)
-    merged = runs.repartition("lang", F.substring_index("phrase", "\0", 2)).sortWithinPartitions("lang", "phrase")
-    return merged.mapInArrow(_sum_beginnings(least), schema)
+    shards = min(1 << (64 - LOW_BITS), max(256, n_words // SHARD_WORDS))
+    runs = texts.mapInArrow(_count_phrases(phrase_filter(texts, shards, least), shards), "shard long, phrases array<binary>, counts array<long>")
+    return runs.repartition("shard").sortWithinPartitions("shard").mapInArrow(_merge_runs(least), "lang string, phrase string, n long")
 
 
 def _words(phrase: Column, start: Any, length: Any) -> Column:

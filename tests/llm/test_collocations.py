@@ -66,10 +66,12 @@ def test_a_full_trie_and_vocabulary_change_nothing(monkeypatch):
     batches = [pa.RecordBatch.from_pylist([{"lang": lang or "und", "text": text} for lang, text in rows[i : i + 10]]) for i in range(0, len(rows), 10)]
 
     def phrases() -> tuple[Counter, int]:
-        runs = [r for b in collocations._count_phrases(AllPhrases())(iter(batches)) for r in b.to_pylist()]
+        runs = [r for b in collocations._count_phrases(AllPhrases(), 3)(iter(batches)) for r in b.to_pylist()]
         sums = Counter()
         for r in runs:
-            sums[r["lang"], r["phrase"]] += r["n"]
+            assert r["phrases"] == sorted(set(r["phrases"]))
+            for phrase, n in zip(r["phrases"], r["counts"]):
+                sums[phrase] += n
         return sums, len(runs)
 
     want, once = phrases()
@@ -77,7 +79,7 @@ def test_a_full_trie_and_vocabulary_change_nothing(monkeypatch):
     monkeypatch.setattr(collocations, "CONTAINER_ENTRIES", 3)
     monkeypatch.setattr(collocations, "KNOWN_WORDS", 8)
     found, spilled = phrases()
-    assert found == want and spilled > once == len(want)
+    assert found == want and spilled > once == 3
 
 
 def test_empty_tables_give_no_phrases(spark):
