@@ -32,6 +32,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPLIT = regex.compile(PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
 KNOWN_PIECES = 500_000
 LONG_PIECE = 100
+# The library's pattern search runs out of stack on blank runs of about a million characters.
+LONG_BLANKS = 100_000
 UNRANKED = 1 << 32
 
 
@@ -128,7 +130,14 @@ def piece_store(vocabulary: bytes) -> PieceStore:
 def library_encoder(vocabulary: bytes) -> Callable[[str], list[int]]:
     """The same ids from the tiktoken library, for operators that only need tokens quickly."""
     encoding = tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=parse_ranks(vocabulary), special_tokens={})
-    return encoding.encode_ordinary
+    blanks = regex.compile(r"\s{%d}" % LONG_BLANKS)
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONG_BLANKS and blanks.search(text):
+            return [i for ids, _, _ in piece_store(vocabulary).pieces(text) for i in ids]
+        return encoding.encode_ordinary(text)
+
+    return encode
 
 
 def encode_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:

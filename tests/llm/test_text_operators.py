@@ -38,6 +38,15 @@ def test_ids_match_the_tokenizer_library_and_decode_to_the_text(documents, vocab
     assert {r.doc_id: bytes(r.decoded).decode() for r in byte_pairs.decode_ids(encoded, vocabulary).collect()} == {d: t or "" for d, t in texts.items()}
 
 
+def test_long_blank_runs_encode_alike_everywhere(documents, vocabulary):
+    text = "a" + " " * 2_000_000 + "b"
+    ids = byte_pairs.library_encoder(vocabulary)(text)
+    assert ids == byte_pairs.encode_texts(documents([(1, text)]), vocabulary).first().ids
+    assert byte_pairs.decode(ids, {rank: token for token, rank in byte_pairs.parse_ranks(vocabulary).items()}).decode() == text
+    packed = packing.pack_documents(documents([(1, text)]), vocabulary).agg(F.sum("length")).first()[0]
+    assert packed == len(ids) + 1 and token_counts.count_tokens(documents([(1, text)]), vocabulary, "v").count() == 1
+
+
 def test_packed_pieces_fill_sequences_without_gaps(documents, vocabulary):
     rows = packing.pack_documents(documents(odd_texts()), vocabulary, length=64).collect()
     by_sequence, by_document = {}, {}
