@@ -6,8 +6,9 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omnisales.operators import baskets, customer_records, identities, models
+from omnisales.operators import baskets, customer_records, identities, journeys, models, name_matches, recommendations
 from omnisales.plans.warehouse import open_namespace
+from omnisales.session import checkpoint
 from omnisales.sources.raw import RawTables
 
 
@@ -55,6 +56,27 @@ def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame
     return identities.resolve_customer_identities(RawTables(spark, data_dir).customers)
 
 
+def fuzzy_customer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return name_matches.fuzzy_customer_matches(RawTables(spark, data_dir).customers)
+
+
+def shopping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.shopping_trips(RawTables(spark, data_dir).fact)
+
+
+def repurchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.repurchase_survival(RawTables(spark, data_dir).fact)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unbought products for every identified customer; held-out recall goes to the table of metrics."""
+    t = RawTables(spark, data_dir)
+    purchases = checkpoint(recommendations.product_purchases(t.fact))
+    for metric, value in recommendations.held_out_recall(purchases, t.products).items():
+        record_metric(spark, "product_recommendations", metric, value)
+    return recommendations.recommend(purchases, t.products)
+
+
 def refund_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund probability of every current online order; the holdout AUC goes to the table of metrics."""
     t = RawTables(spark, data_dir)
