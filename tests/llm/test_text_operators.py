@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -207,6 +208,26 @@ def test_pages_keep_the_article_and_drop_shared_text(spark):
     assert texts == {1: "A&B c\none two", 2: ""} | {10 + i: f"Story {i} of {' '.join(words(i, 12))}" for i in range(5)}
 
 
+def test_articles_survive_wrappers_and_loose_markup():
+    text = lambda source: [block for block, _ in pages.page_blocks(source)]
+    assert text('<div class="content-sidebar-wrap"><article>Story</article><div class="sidebar">Links</div></div>') == ["Story"]
+    assert text('<div class="site has-sidebar">Top<main>Story</main></div>') == ["Story"]
+    assert text('<form action=x>Search<article>Story<form>Mail</form></article></form>') == ["Story"]
+    assert text("<form><p>Story</p><nav>Menu</nav></form>") == ["Story"]
+    assert text('<article><p class="ad">Buy<p>Story') == ["Story"]
+    assert text('<article><ul><li class="ad">Buy<ul><li>more</ul><li>Story</ul><table><tr><td class=ad>Buy<td>Cell</table></article>') == ["Story", "Cell"]
+    assert text('<article><span class="ad">Buy <span>this</span> now</span>Story</article>') == ["Story"]
+    assert text("<p title=it's>one</p><p>it's two</p><p title='a>b' class=\"x>y\">three</p>") == ["one", "it's two", "three"]
+    assert text('<aside><article>Teaser</article></aside><p>Story</p>') == ["Story"]
+
+
+def test_a_megabyte_of_open_tags_takes_one_pass():
+    for piece in ("<a b=", "<div><p>", "<!x", "<script", "<a b='", '<a b="c\' ', "<li>", "<span>"):
+        began = time.process_time()
+        pages.page_blocks("Story" + piece * (1_000_000 // len(piece)))
+        assert time.process_time() - began < 20
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     story = " ".join(words(1, 60))
     rows = [(i, f"http://a.example/{i}", f"<p>{story}</p>") for i in range(5)] + [(9, "http://a.example/9", f"<p>{' '.join(words(2, 60))}</p>")]
