@@ -7,16 +7,19 @@ node on the way down by what it sees around the place. So the probabilities of
 all tokens add up to 1, and a word that no text had before still has one, from
 its tokens. A document's score is the sum of the log-probabilities of its tokens.
 
-Every token of every document is predicted once in training. Each task improves
-the network on its own documents, and the networks are averaged, each row of
-weights by the number of examples that changed it. That is repeated for a few
-rounds, each with its share of the places.
+Every token of every document is predicted once in training. Documents are dealt
+to shards of some thousand each by a hash of their id, so the scores don't depend
+on how many tasks or machines there are. Each shard improves the network on its own
+documents, and the networks are averaged, each row of weights by the number of
+examples that changed it. That is repeated for a few rounds, each with its share
+of the places.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -34,6 +37,7 @@ REACH = 2
 MIXING = len(NEIGHBOURS) * DIMENSIONS
 UPPER = 63  # most tokens pass most of these nodes, so they are computed for all at once
 ROUNDS = 2
+SHARD_DOCUMENTS = 8192
 RATE = 0.1
 BATCH = 1024
 LARGEST_SCORE = 80.0
@@ -78,6 +82,13 @@ def encode_tokens(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     return map_texts(docs, ["doc_id", "text"], "doc_id long, tokens binary", schema, make)
 
 
+def deal_to_shards(encoded: DataFrame, n_documents: int) -> DataFrame:
+    """The encoded texts with their ``shard``, one partition for each, in a fixed order."""
+    shards = max(1, round(n_documents / SHARD_DOCUMENTS))
+    dealt = encoded.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+    return dealt.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "doc_id", F.xxhash64("tokens"))
+
+
 def count_tokens(encoded: DataFrame, vocabulary: bytes) -> np.ndarray:
     """How often every token of the vocabulary occurs in all texts."""
 
@@ -148,6 +159,12 @@ def windows(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield part, places
 
 
+def equal_parts(texts: Iterator[bytes], size: int = 500) -> Iterator[list[bytes]]:
+    """The texts in lists of ``size``."""
+    while part := list(islice(texts, size)):
+        yield part
+
+
 class Decisions:
     """What the network decides on the ways to the tokens at some places; scores are positive where it goes the right way."""
 
@@ -221,13 +238,14 @@ class Training:
 
 
 def train_round(encoded: DataFrame, tree: TokenTree, network: np.ndarray, turn: int) -> np.ndarray:
-    """The average of the networks that the tasks arrive at, each with this round's share of its places."""
+    """The average of the networks that the shards arrive at, each with this round's share of its places."""
     names = [f"w{i}" for i in range(DIMENSIONS)]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, n = Training(tree, network), 0
-        for batch in small_batches(batches):
-            for line, places in windows(batch.column(0).to_pylist()):
+        # A partition is one shard, whatever the size of its batches, so texts are cut into windows as one line.
+        for texts in equal_parts(text for batch in batches for text in batch.column(0).to_pylist()):
+            for line, places in windows(texts):
                 if n % ROUNDS == turn:
                     own.step(line, places)
                 n += 1
@@ -276,6 +294,7 @@ def score_fluency(encoded: DataFrame, tree: TokenTree, network: np.ndarray) -> D
 def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from all documents, and score all documents."""
     vocabulary = default_vocabulary()
-    encoded = checkpoint(encode_tokens(read_table(spark, data_dir, "documents"), vocabulary))
+    docs = read_table(spark, data_dir, "documents")
+    encoded = checkpoint(deal_to_shards(encode_tokens(docs, vocabulary), docs.count()))
     tree = token_tree(count_tokens(encoded, vocabulary))
     return score_fluency(encoded, tree, train_network(encoded, tree))

@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from omnisales.llm import byte_pairs, fingerprints, fluency, near_copies, packing, pages, quality, repeated_passages, suffix_arrays, token_counts, toxicity
+from omnisales.session import checkpoint
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te") for b in ("n", "r", "st", "v", "")]
 
@@ -172,6 +173,20 @@ def test_token_prediction_prefers_text_in_order(documents, vocabulary):
     assert scores[0].mean > scores[60].mean and scores[50].mean is None and scores[50].log_probability == 0
 
 
+def test_scores_do_not_depend_on_partitions(documents, vocabulary, monkeypatch):
+    monkeypatch.setattr(fluency, "SHARD_DOCUMENTS", 20)
+    rows = odd_texts() + [(100 + i, " ".join(words(i, 300))) for i in range(50)]
+
+    def scores(partitions: int) -> dict[int, float]:
+        encoded = fluency.encode_tokens(documents(rows).repartition(partitions), vocabulary)
+        encoded = checkpoint(fluency.deal_to_shards(encoded, len(rows)))
+        assert encoded.select("shard").distinct().count() == 3
+        return {r.doc_id: r.log_probability for r in fluency.score_fluency(encoded, *learn_fluency(encoded, vocabulary)).collect()}
+
+    one, eight = scores(1), scores(8)
+    assert one.keys() == eight.keys() and all(abs(one[d] - eight[d]) <= 1e-4 * abs(one[d]) for d in one)
+
+
 def test_neighbours_tell_rare_words_of_one_ending_apart(documents, vocabulary):
     filler = " ".join(f"{a}{b} " * 30 for a in "bcdfghjklm" for b in "aeiouwxyzt")  # a hundred words that are more frequent
     rows = [(i, filler + "red green mostly blue white " + "cold warm ghostly wet dry ") for i in range(20)]
