@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 from omnisales.llm import shingle_join
@@ -11,7 +12,7 @@ from omnisales.llm import shingle_join
 def brute_force(rows: list[tuple[int, str | None]], size: int, similarity: int) -> dict[int, tuple[int, int]]:
     sets = {}
     for doc_id, text in rows:
-        words = (text or "").lower().split()
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         k = min(size, len(words))
         sets[doc_id] = {tuple(words[i : i + k]) for i in range(len(words) - k + 1)} if words else set()
     least = {d: d for d in sets}
@@ -26,7 +27,7 @@ def edited_copies(seed: int, families: int, copies: int, length: int) -> list[tu
     """Families of texts in which a few words differ from copy to copy, with odd texts between them."""
     draw = random.Random(seed)
     vocabulary = [f"w{i}" for i in range(400)]
-    texts: list[str | None] = [None, "", " \t\n", "one", "ONE", "one two", "a b c", "A b\tc", "a b c d"]
+    texts: list[str | None] = [None, "", " \t\n", "one", "ONE", "one two", "a b c", "A b\tc", "a b c d", "É b", "é b", "a\xa0b c"]
     for _ in range(families):
         base = draw.choices(vocabulary, k=draw.randint(length // 3, length))
         for _ in range(copies):
