@@ -6,13 +6,17 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omnisales.operators import baskets, customer_records, identities, journeys, models, name_matches, recommendations
+from omnisales.operators import (
+    baskets, customer_records, demand, identities, journeys, models, name_matches, overlap, recommendations, sequences,
+)
 from omnisales.plans.warehouse import open_namespace
 from omnisales.session import checkpoint
+from omnisales.sources.catalog import replace_table
 from omnisales.sources.raw import RawTables
 
 
 METRICS_TABLE = "sales_models.metrics"
+SUMMARIES_TABLE = "customer_summaries.by_channel_month"
 METRICS_SCHEMA = "model string, metric string, value double, measured_at timestamp"
 
 
@@ -68,6 +72,21 @@ def repurchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.repurchase_survival(RawTables(spark, data_dir).fact)
 
 
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.purchase_sequences(RawTables(spark, data_dir).fact)
+
+
+def demand_breaks_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.demand_breaks_by_product(RawTables(spark, data_dir).fact)
+
+
+def customer_overlap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of the customers of each channel and month, and compare any two from the stored ones."""
+    root = open_namespace(spark, SUMMARIES_TABLE.split(".")[0])
+    replace_table(overlap.customer_summaries(RawTables(spark, data_dir).fact), SUMMARIES_TABLE, root)
+    return overlap.shared_customers(spark.table(SUMMARIES_TABLE))
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unbought products for every identified customer; held-out recall goes to the table of metrics."""
     t = RawTables(spark, data_dir)
