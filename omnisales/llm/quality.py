@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omnisales.llm.corpus import map_texts, read_table
+from omnisales.session import checkpoint
 
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\r\v\f"
@@ -28,8 +29,8 @@ MARGINS = {"symbol_share": 0.05, "repeated_line_share": 0.4, "capital_share": 0.
 SPREADS = 6.0
 # How far a source's limit may lie above its language's. More than that is junk, however common it is in the source.
 EXCESS = {"symbol_share": 0.1, "repeated_line_share": 0.2, "capital_share": 0.2, "exclamation_share": 0.2}
-# Below this many documents a source says too little about what is usual.
-SMALLEST_GROUP = 100
+# At this many documents a source's own limit counts as much as its language's; the more it has, the more its own counts.
+EVEN_WEIGHT = 20
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -97,7 +98,8 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
 
     A source has its own limit, so code or formulas may be usual in one and not
     in another. It can exceed the language's limit only so far, so that a source
-    full of junk doesn't make junk usual. Small sources take their language's.
+    full of junk doesn't make junk usual. The fewer documents a source has, the nearer
+    its limit is to its language's.
     Documents that fail the fixed rules don't shape the limits.
     """
     sketches = measured.where("not base_failed").groupBy("source", "lang").agg(
@@ -109,7 +111,7 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     def limit(signal: str) -> Column:
         usual = _limit(f"{signal}_all", signal)
         own = F.least(_limit(signal, signal), usual + EXCESS[signal])
-        return F.when(F.col("n") >= SMALLEST_GROUP, own).otherwise(usual).alias(f"{signal}_limit")
+        return ((F.col("n") * own + EVEN_WEIGHT * usual) / (F.col("n") + EVEN_WEIGHT)).alias(f"{signal}_limit")
 
     return both.select("s.source", "s.lang", *map(limit, MARGINS))
 
@@ -121,7 +123,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     limit of its source and language. Null sources and languages are groups of
     their own. Repeated rows are judged as often as they occur.
     """
-    measured = measure(docs)
+    measured = checkpoint(measure(docs))  # a few numbers a document, so that texts are read once
     limits = adaptive_limits(measured).withColumnsRenamed({"source": "_source", "lang": "_lang"})
     same = F.col("source").eqNullSafe(F.col("_source")) & F.col("lang").eqNullSafe(F.col("_lang"))
     usual = F.lit(True)
