@@ -7,7 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from omnisales.operators import (
-    baskets, customer_records, demand, identities, journeys, models, name_matches, overlap, recommendations, sequences,
+    baskets, customer_records, demand, identities, journeys, loyalty, models, name_matches, overlap, recommendations,
+    sequences,
 )
 from omnisales.plans.warehouse import open_namespace
 from omnisales.session import checkpoint
@@ -87,6 +88,11 @@ def customer_overlap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.shared_customers(spark.table(SUMMARIES_TABLE))
 
 
+def loyalty_switch_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return loyalty.loyalty_switch_effect(t.customer_changes, t.fact)
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unbought products for every identified customer; held-out recall goes to the table of metrics."""
     t = RawTables(spark, data_dir)
