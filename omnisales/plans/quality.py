@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omnisales.operators import breakdowns, quality, upserts
+from omnisales.operators import breakdowns, profiles, quality, upserts
 from omnisales.sources.raw import RawTables
 
 
+def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return profiles.profile_tables({
+        "customers": t.customers, "products": t.products, "online_orders": t.online_orders,
+        "pos_transactions": t.pos_transactions, "order_items": t.order_items,
+    })
+
+
 def validate_raw_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     return quality.validate_raw_headers(t.online_orders, t.pos_transactions, t.customers)
