@@ -12,8 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from omnisales.operators import (
-    after_sales, baskets, breakdowns, catalog_history, customer_records, customers, journeys, loyalty, products, profiles,
-    quality, reports, sampling, timeseries, upserts,
+    after_sales, baskets, breakdowns, catalog_history, customer_records, customers, journeys, ledger, loyalty, products,
+    profiles, quality, reports, sampling, timeseries, upserts,
 )
 from omnisales.plans import analytics, insights, star, synthesis, warehouse
 from omnisales.plans import quality as quality_jobs
@@ -51,6 +51,6 @@ def reference_sql() -> dict[str, str]:
     """DuckDB SQL per job, over the raw tables registered as views under their names."""
     out: dict[str, str] = {}
     for module in (reports, customers, products, timeseries, quality, breakdowns, upserts, sampling, baskets, catalog_history,
-                   after_sales, customer_records, journeys, loyalty, profiles):
+                   after_sales, customer_records, journeys, ledger, loyalty, profiles):
         out.update({name: duckdb_query(body) for name, body in module.reference_sql().items()})
     return out

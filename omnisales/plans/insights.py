@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from omnisales.operators import (
-    baskets, customer_records, demand, identities, journeys, loyalty, models, name_matches, overlap, recommendations,
+    baskets, customer_records, demand, identities, journeys, ledger, loyalty, models, name_matches, overlap, recommendations,
     sequences,
 )
 from omnisales.plans.warehouse import open_namespace
@@ -17,6 +17,8 @@ from omnisales.sources.raw import RawTables
 
 
 METRICS_TABLE = "sales_models.metrics"
+LEDGER_TABLE = "sales_ledger.entries"
+UNMATCHED_TABLE = "sales_ledger.unmatched_returns"
 SUMMARIES_TABLE = "customer_summaries.by_channel_month"
 METRICS_SCHEMA = "model string, metric string, value double, measured_at timestamp"
 
@@ -88,6 +90,16 @@ def customer_overlap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.shared_customers(spark.table(SUMMARIES_TABLE))
 
 
+def net_sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ledger by day, and the returns that match no online sale beside it."""
+    t = RawTables(spark, data_dir)
+    entries, unmatched = ledger.net_sales_ledger(t.online_orders, t.pos_transactions, t.order_items, t.order_returns)
+    root = open_namespace(spark, LEDGER_TABLE.split(".")[0])
+    replace_table(entries, LEDGER_TABLE, root, partition_by="booked_on")
+    replace_table(unmatched, UNMATCHED_TABLE, root)
+    return spark.table(LEDGER_TABLE).select(ledger.LEDGER_COLUMNS)
+
+
 def loyalty_switch_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     return loyalty.loyalty_switch_effect(t.customer_changes, t.fact)
