@@ -7,8 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from omnisales.operators import (
-    baskets, customer_records, demand, identities, journeys, ledger, loyalty, models, name_matches, overlap, recommendations,
-    sequences,
+    baskets, customer_records, demand, identities, journeys, ledger, loyalty, models, name_matches, next_purchases,
+    overlap, recommendations, sequences,
 )
 from omnisales.plans.warehouse import open_namespace
 from omnisales.session import checkpoint
@@ -114,6 +114,14 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend(purchases, t.products)
 
 
+def next_month_buyers(spark: SparkSession, data_dir: str, month: _dt.date = _dt.date(2025, 12, 1)) -> DataFrame:
+    """The chance that each known customer buys in ``month``; the area under the ROC curve goes to the table of metrics."""
+    scores, area = next_purchases.next_month_buyers(RawTables(spark, data_dir).fact, month)
+    if area is not None:
+        record_metric(spark, "next_month_buyers", "area_under_roc", area)
+    return scores
+
+
 def refund_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund probability of every current online order; the holdout AUC goes to the table of metrics."""
     t = RawTables(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Purchase sequences, lasting changes of demand and shared customers, on small tables made up for these tests."""
+"""Purchase sequences, lasting changes of demand, shared customers and coming purchases, on small tables made up for these tests."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from omnisales.operators import demand, overlap, sequences
+from omnisales.operators import demand, next_purchases, overlap, sequences
 from test_journeys import DAY, FACT, sales
 
 
@@ -96,3 +96,26 @@ def test_shared_customers_are_close_to_the_exact_numbers(spark):
     for r in found:
         exact = want[r.channel_a, r.month_a.month, r.channel_b, r.month_b.month]
         assert all(abs(x - y) <= 0.05 * sum(exact) for x, y in zip((r.shared, r.only_a, r.only_b), exact))
+
+
+def test_next_month_is_scored_by_earlier_months_alone(spark):
+    # Regular customers buy about every other week, the others about twice a year.
+    draw = random.Random(6)
+    start = (dt.date(2025, 3, 1) - DAY).days
+    rows = [(f"{'R' if c % 3 else 'S'}{c}", "P", "pos", day, 9) for c in range(300) for day in range(start - 300, start + 30)
+            if draw.random() < (1 / 14 if c % 3 else 1 / 180)]
+    month = dt.date(2025, 3, 1)
+    table = sales(spark, rows)
+    found, area = next_purchases.next_month_buyers(table, month, 6)
+    scores = {r.customer_id: r for r in found.collect()}
+    known = {c for c, _, _, day, _ in rows if day < start}
+    bought = {c for c, _, _, day, _ in rows if day >= start}
+    assert scores.keys() == known and {c for c, r in scores.items() if r.bought} == known & bought
+    wins = [(a.buy_probability > b.buy_probability) + (a.buy_probability == b.buy_probability) / 2
+            for a in scores.values() if a.bought for b in scores.values() if not b.bought]
+    assert area >= 0.75 and abs(area - sum(wins) / len(wins)) < 1e-6
+
+    # Without the month itself, nobody has bought, but the scores stay.
+    blind, none = next_purchases.next_month_buyers(table.where(table.sale_date < month), month, 6)
+    assert none is None and all(not r.bought and abs(r.buy_probability - scores[r.customer_id].buy_probability) < 1e-6 for r in blind.collect())
+    assert next_purchases.next_month_buyers(table.limit(0), month)[0].collect() == []
