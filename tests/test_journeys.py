@@ -68,6 +68,13 @@ def test_name_matches_equal_all_pairs(spark):
     assert len(want) > 300 and {(r.customer_a, r.customer_b): r.distance for r in found} == want and len(found) == len(want)
 
 
+def test_name_segments_are_not_broadcast(spark):
+    names = spark.createDataFrame([("Lyon", "ada stone"), ("Lyon", "ada stine")], "city string, name string")
+    pairs = name_matches.similar_names(names)
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert ("ada stine", "ada stone", 1) in {(r.name_a, r.name_b, r.distance) for r in pairs.collect()}
+
+
 def test_recommendations_are_new_to_the_customer_and_beat_bestsellers(spark):
     # Online and store buyers choose from different halves of the catalog.
     draw = random.Random(5)
