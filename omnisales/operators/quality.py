@@ -129,11 +129,19 @@ def shared_transaction_ids(orders: DataFrame, pos: DataFrame, items: DataFrame)
 
 
 def headers_without_lines(orders: DataFrame, pos: DataFrame, items: DataFrame) -> DataFrame:
-    """Distinct header ids of either table that no sale line refers to."""
-    used = items.select(F.col("order_id").alias("id")).distinct()
-    on = orders.select(F.lit(ONLINE).alias("channel"), F.col("order_id").alias("id")).distinct()
-    st = pos.select(F.lit(STORE).alias("channel"), F.col("transaction_id").alias("id")).distinct()
-    return on.unionByName(st).join(used, "id", "left_anti").select("channel", "id")
+    """Distinct header ids of either table that no sale line refers to.
+
+    All three tables are grouped by id at once, which needs no join and keeps three flags per id.
+    """
+
+    def seen(df: DataFrame, column: str, place: str) -> DataFrame:
+        return df.select(F.col(column).alias("id"), *(F.lit(place == p).alias(p) for p in (ONLINE, STORE, "line")))
+
+    lines = seen(items.where(F.col("order_id").isNotNull()), "order_id", "line")
+    ids = seen(orders, "order_id", ONLINE).unionByName(seen(pos, "transaction_id", STORE)).unionByName(lines)
+    unsold = ids.groupBy("id").agg(*(F.bool_or(p).alias(p) for p in (ONLINE, STORE, "line"))).where("not line")
+    channels = F.array_compact(F.array(*(F.when(F.col(p), F.lit(p)) for p in (ONLINE, STORE))))
+    return unsold.select(F.explode(channels).alias("channel"), "id")
 
 
 def line_totals(items: DataFrame) -> DataFrame:

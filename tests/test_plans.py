@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from omnisales.jobs import JOBS
+from omnisales.operators import quality
 
 PLAN_CHECKED = ["v_revenue_by_channel", "v_top_products", "v_customer_segments", "rfm_segments",
                 "customer_lifetime_value", "validate_raw_headers", "price_mismatch_lines", "revenue_rollup",
@@ -24,3 +25,14 @@ def test_reports_scan_only_needed_columns(spark, sf0001):
     plan = JOBS["v_revenue_by_channel"](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     line_scan = [l for l in plan.split("\n") if "order_items.parquet" in l or "ReadSchema: struct<order_id" in l]
     assert all("product_name" not in l for l in line_scan)
+
+
+def test_headers_without_lines_needs_no_join_and_keeps_null_ids(spark):
+    ids = lambda column, *values: spark.createDataFrame([(v,) for v in values], f"{column} string")
+    found = quality.headers_without_lines(
+        ids("order_id", "a", "b", "b", "c", None), ids("transaction_id", "b", "d", "e", None, None), ids("order_id", "a", "e", "e", None)
+    )
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [("shopify", "b"), ("pos", "b"), ("shopify", "c"), ("pos", "d"), ("shopify", None), ("pos", None)], key=str
+    )
