@@ -122,19 +122,29 @@ def revenue_rollup(fact: DataFrame) -> DataFrame:
 
     ``level`` is 0 for (channel, year, month), 1 for (channel, year), 2 for
     channel and 3 for the grand total. Sales are first combined per
-    transaction and month, so the rollup expands transactions, not lines; a
-    transaction still counts once in every subtotal it falls into.
+    transaction and month. A transaction counts once in every subtotal it falls
+    into: its first row there is marked, so the subtotals are plain sums and no
+    task has to remember the transactions of each.
     """
     per_txn = _dated(fact).groupBy("channel_id", *_year_month(), "transaction_id").agg(
         money.sum_money("revenue").alias("_cents")
     )
-    g = per_txn.rollup("channel_id", "year", "month").agg(
-        (F.grouping("channel_id") + F.grouping("year") + F.grouping("month")).cast("long").alias("level"),
-        F.sum("_cents").alias("_cents"),
-        F.countDistinct("transaction_id").alias("num_transactions"),
+    own = Window.partitionBy("transaction_id").orderBy("channel_id", "year", "month")
+    before = F.lag(F.struct("channel_id", "year")).over(own)
+    marked = per_txn.withColumn("_before", before).select(
+        "channel_id", "year", "month", "_cents",
+        (~F.col("_before").eqNullSafe(F.struct("channel_id", "year"))).cast("long").alias("_in_year"),
+        (~F.col("_before.channel_id").eqNullSafe(F.col("channel_id"))).cast("long").alias("_in_channel"),
+        F.col("_before").isNull().cast("long").alias("_in_all"),
+    )
+    level = (F.grouping("channel_id") + F.grouping("year") + F.grouping("month")).cast("long")
+    g = marked.rollup("channel_id", "year", "month").agg(
+        level.alias("level"), F.sum("_cents").alias("_cents"), F.count(F.lit(1)).alias("_in_month"),
+        *(F.sum(c).alias(c) for c in ("_in_year", "_in_channel", "_in_all")),
     )
+    counted = F.get(F.array("_in_month", "_in_year", "_in_channel", "_in_all"), F.col("level").cast("int"))
     return g.select(
-        "channel_id", "year", "month", "level", money.from_cents("_cents").alias("revenue"), "num_transactions"
+        "channel_id", "year", "month", "level", money.from_cents("_cents").alias("revenue"), counted.alias("num_transactions")
     )
 
 

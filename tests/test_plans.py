@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from omnisales.jobs import JOBS
-from omnisales.operators import quality
+from omnisales.operators import breakdowns, quality
 
 PLAN_CHECKED = ["v_revenue_by_channel", "v_top_products", "v_customer_segments", "rfm_segments",
                 "customer_lifetime_value", "validate_raw_headers", "price_mismatch_lines", "revenue_rollup",
@@ -36,3 +38,18 @@ def test_headers_without_lines_needs_no_join_and_keeps_null_ids(spark):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(
         [("shopify", "b"), ("pos", "b"), ("shopify", "c"), ("pos", "d"), ("shopify", None), ("pos", None)], key=str
     )
+
+
+def test_rollup_counts_a_transaction_once_a_subtotal_without_keeping_its_id(spark):
+    day = lambda year, month: dt.date(year, month, 1)
+    rows = [("t", "pos", day(2024, 1)), ("t", "pos", day(2024, 1)), ("t", "pos", day(2024, 2)), ("t", "pos", day(2025, 1)),
+            ("t", "shopify", day(2025, 1)), ("u", "pos", day(2025, 1))]
+    fact = spark.createDataFrame(rows, "transaction_id string, channel_id string, sale_date date").selectExpr(
+        "*", "1.5D AS revenue", "'completed' AS transaction_status")
+    rollup = breakdowns.revenue_rollup(fact)
+    assert "count(distinct" not in rollup._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.channel_id, r.year, r.month): (r.level, r.revenue, r.num_transactions) for r in rollup.collect()} == {
+        ("pos", 2024, 1): (0, 3.0, 1), ("pos", 2024, 2): (0, 1.5, 1), ("pos", 2025, 1): (0, 3.0, 2), ("shopify", 2025, 1): (0, 1.5, 1),
+        ("pos", 2024, None): (1, 4.5, 1), ("pos", 2025, None): (1, 3.0, 2), ("shopify", 2025, None): (1, 1.5, 1),
+        ("pos", None, None): (2, 7.5, 2), ("shopify", None, None): (2, 1.5, 1), (None, None, None): (3, 9.0, 2),
+    }
