@@ -8,7 +8,8 @@ No bucket is ever expanded into all its pairs. First, each document is compared
 with the one of smallest id in its bucket, which links most groups of copies.
 Only where a bucket still holds several groups are documents of different
 groups compared by their signatures, in blocks of bounded size, and the close
-ones by their full sets. Documents with equal sets are one document throughout.
+ones by their full sets. A large group is compared with the documents that it
+meets once, however many buckets they share. Documents with equal sets are one document throughout.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ PERMUTATIONS = BANDS * BAND_VALUES // 2
 # Signatures estimate similarity with a standard deviation of 2.5 points; this is five of them.
 ESTIMATE_SLACK = 0.13
 BLOCK = 1000
+ANY_BAND = -1
 KNOWN_WORDS = 500_000
 
 _RANDOM = np.random.default_rng(20)
@@ -175,8 +177,8 @@ def _compare_blocks(lowest: float, batches: Iterator[pa.RecordBatch]) -> Iterato
                 same = signatures[others] == signatures[i]
                 near = same.mean(axis=1) >= lowest
                 same, others = same[near], others[near]
-                # A pair that shares several buckets counts in the first.
-                first = same.reshape(len(same), BANDS, BAND_VALUES).all(axis=2).argmax(axis=1) == band[i]
+                # Strangers that share several buckets count in the first.
+                first = (band[i] == ANY_BAND) | (same.reshape(len(same), BANDS, BAND_VALUES).all(axis=2).argmax(axis=1) == band[i])
                 if first.any():
                     partners.setdefault(i, []).extend(doc_id[others[first]].tolist())
                     for j in others[first]:
@@ -218,27 +220,50 @@ def _link_groups(size: int, similarity: int) -> Callable[[Iterator[pa.RecordBatc
     return run
 
 
-def links_across_groups(
-    banded: DataFrame, distinct_sets: DataFrame, grouped: DataFrame, docs: DataFrame, size: int, similarity: int
-) -> DataFrame:
-    """Links ``a``, ``b`` between documents that share a bucket but no group yet.
+def place_in_blocks(banded: DataFrame, grouped: DataFrame) -> DataFrame:
+    """``block``, ``band``, ``side``, ``group`` and ``doc_id``: the documents to compare, for buckets that hold several groups.
 
-    One link between two groups of a block is enough, so a block gives fewer
-    links than it has documents, however many pairs of them are close.
+    The largest group of a bucket is its crowd. Whoever meets a crowd in any
+    bucket is a stranger to it, and strangers are compared with the crowd once,
+    not again in every bucket that they share. So copies that fill many buckets
+    are placed once. Only strangers in one bucket are compared there with each other.
     """
     group = F.coalesce("component_id", "doc_id")
     members = banded.join(grouped, "doc_id", "left").select("key", "doc_id", group.alias("group"))
-    mixed = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("n"))
-    mixed = checkpoint(mixed.where("low != high").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    placed = members.join(mixed, "key").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    blocks = placed.select(
+    counted = members.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
+    mixed = counted.groupBy("key").agg(
+        F.max(F.struct("n", "group")).getField("group").alias("crowd"), F.count(F.lit(1)).alias("groups"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK).cast("int").alias("parts"),
+    )
+    met = checkpoint(members.join(mixed.where("groups > 1"), "key"))
+
+    sides = met.select("crowd", "group", "doc_id", F.when(F.col("group") == F.col("crowd"), 1).otherwise(2).alias("side")).distinct()
+    parts = sides.groupBy("crowd").agg(*(F.ceil(F.count_if(F.col("side") == i) / BLOCK).cast("int").alias(f"parts_{i}") for i in (1, 2)))
+    own, facing = (F.when(F.col("side") == i, F.col("parts_1")).otherwise(F.col("parts_2")) for i in (1, 2))
+    dealt = sides.join(parts, "crowd").withColumn("part", F.pmod(F.xxhash64("doc_id"), own))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), facing - 1)))
+    first, second = (F.when(F.col("side") == i, F.col("part")).otherwise(F.col("other")) for i in (1, 2))
+    with_crowds = dealt.select(F.xxhash64("crowd", first, second).alias("block"), F.lit(ANY_BAND).alias("band"), "side", "group", "doc_id")
+
+    strangers = met.where("groups > 2 and group != crowd").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    strangers = strangers.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return with_crowds.unionByName(strangers.select(
         F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
         F.shiftrightunsigned("key", 8 * BAND_VALUES).cast("int").alias("band"),
         F.when(F.col("part") == F.col("other"), 0).when(F.col("part") < F.col("other"), 1).otherwise(2).alias("side"),
         "group", "doc_id",
-    )
-    signed = blocks.join(distinct_sets.select("doc_id", "signature"), "doc_id")
+    ))
+
+
+def links_across_groups(
+    banded: DataFrame, distinct_sets: DataFrame, grouped: DataFrame, docs: DataFrame, size: int, similarity: int
+) -> DataFrame:
+    """Links ``a``, ``b`` between documents that share a bucket but no group yet.
+
+    One link between two groups of a block is enough, so a block gives fewer
+    links than it has documents, however many pairs of them are close.
+    """
+    signed = place_in_blocks(banded, grouped).join(distinct_sets.select("doc_id", "signature"), "doc_id")
     close = signed.repartition("block").sortWithinPartitions("block").mapInArrow(
         partial(_compare_blocks, similarity / 100 - ESTIMATE_SLACK), "block long, doc_id long, group long, partners array<long>"
     )

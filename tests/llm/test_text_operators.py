@@ -120,6 +120,35 @@ def test_near_copies_equal_all_pairs(documents):
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+def test_near_copies_are_the_same_in_small_blocks(documents, monkeypatch):
+    """Copies that fill many buckets, some documents that only resemble them, and one that only a few copies link."""
+    base, rows = words(5, 120), []
+    for i in range(90):
+        text = base[:]
+        for at in random.Random(i).sample(range(120), 2 if i < 60 else 3 + i % 9):
+            text[at] = f"w{i}x{at}"
+        rows.append((i, " ".join(text)))
+    whole = {r.doc_id: r.component_id for r in near_copies.group_near_copies(documents(rows), size=2).collect()}
+    monkeypatch.setattr(near_copies, "BLOCK", 7)
+    assert {r.doc_id: r.component_id for r in near_copies.group_near_copies(documents(rows), size=2).collect()} == whole
+    sets = {d: set(zip(w, w[1:])) for d, t in rows if (w := t.split())}
+    group = {d: d for d in sets}
+    for a, b in combinations(sets, 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = {d: low if g == high else g for d, g in group.items()}
+    assert whole == group and 1 < len(set(group.values())) < 30
+
+
+def test_copies_in_many_buckets_are_compared_with_strangers_once(spark):
+    n, buckets = 3 * near_copies.BLOCK, 20
+    banded = spark.range(n + 2).selectExpr("id as doc_id", f"explode(sequence(1L, {buckets}L)) as key")
+    grouped = spark.range(1, n).selectExpr("id as doc_id", "0L as component_id")
+    placed = near_copies.place_in_blocks(banded, grouped).groupBy("doc_id").count()
+    rows = {r["doc_id"]: r["count"] for r in placed.collect()}
+    assert len(rows) == n + 2 and all(rows[d] == 1 for d in range(n)) and rows[n] == rows[n + 1] == 3 + buckets
+
+
 def test_a_low_estimate_leaves_the_decision_to_the_full_sets():
     a = np.zeros(near_copies.BANDS * near_copies.BAND_VALUES, np.uint8)
     b = a.copy()
