@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from omnisales.functions import calendar as cal
 from omnisales.functions import money
 from omnisales.operators.star import ONLINE, STORE
-from omnisales.session import checkpoint
+from omnisales.session import checkpoint, task_count
 
 ONLINE_STATUSES = ("completed", "refunded", "cancelled")
 PAYMENT_METHODS = ("card", "cash", "contactless")
@@ -224,8 +224,11 @@ def dedupe_customers(customers: DataFrame) -> DataFrame:
 
 
 def dedupe_order_items(items: DataFrame) -> DataFrame:
-    """Sale lines with exact repeat rows removed."""
-    return items.select(*LINE_COLUMNS).distinct()
+    """Sale lines with exact repeat rows removed.
+
+    Few lines repeat, so they are dealt to enough tasks before any are compared.
+    """
+    return items.select(*LINE_COLUMNS).repartition(task_count(items), *LINE_COLUMNS).distinct()
 
 
 def price_mismatch_lines(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from omnisales import session
+from omnisales.operators import quality
 from omnisales.operators.ranking import sequential_ids
 
 
+LINES = ("item_id string, order_id string, product_id string, product_name string, category string, "
+         "quantity long, unit_price double, line_total double")
+
+
+@pytest.fixture
+def lines(spark, monkeypatch):
+    """300 lines, each twice, where 20 rows are enough for one task."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    return spark.createDataFrame([(f"I{i}", f"O{i}", "P1", "Tea", "Pantry", 1, 2.0, 2.0) for i in range(300)] * 2, LINES)
 
 
 def partitions(df) -> int:
     return df.select(F.spark_partition_id()).distinct().count()
 
 
+def test_lines_are_compared_in_enough_tasks(lines):
+    unique = quality.dedupe_order_items(lines)
+    assert unique.count() == 300
+    assert partitions(unique) > 20
+
+
 def test_rows_are_numbered_in_as_many_ranges_as_asked_for(spark):
     rows = spark.createDataFrame([(i * 7 % 500 // 2,) for i in range(500)], "k int").repartition(5)
     numbered = sequential_ids(rows, ["k"], "seq", 40)
