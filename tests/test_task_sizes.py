@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from omnisales import session
-from omnisales.operators import quality
+from omnisales.operators import quality, star
 from omnisales.operators.ranking import sequential_ids
-
+from test_golden import Tables
 
 LINES = ("item_id string, order_id string, product_id string, product_name string, category string, "
          "quantity long, unit_price double, line_total double")
@@ -31,6 +31,14 @@ def test_lines_are_compared_in_enough_tasks(lines):
     assert partitions(unique) > 20
 
 
+def test_fact_is_joined_in_enough_tasks(spark, lines):
+    t = Tables(spark, online_orders=[])
+    pos = t.pos_transactions.limit(1).crossJoin(spark.range(300)).withColumn("transaction_id", F.format_string("O%d", "id")).drop("id")
+    fact = star.fact_sales(t.online_orders, pos, lines)
+    assert fact.count() == 600
+    assert partitions(fact) > 20
+
+
 def test_rows_are_numbered_in_as_many_ranges_as_asked_for(spark):
     rows = spark.createDataFrame([(i * 7 % 500 // 2,) for i in range(500)], "k int").repartition(5)
     numbered = sequential_ids(rows, ["k"], "seq", 40)
