@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from omnisales import session
-from omnisales.operators import quality, star
+from omnisales.operators import quality, sequences, star
 from omnisales.operators.ranking import sequential_ids
 from test_golden import Tables
+from test_journeys import sales
 
 LINES = ("item_id string, order_id string, product_id string, product_name string, category string, "
          "quantity long, unit_price double, line_total double")
@@ -45,3 +46,23 @@ def test_rows_are_numbered_in_as_many_ranges_as_asked_for(spark):
     assert partitions(numbered) > 30
     assert [r.k for r in numbered.orderBy("seq").collect()] == [i // 2 for i in range(500)]
     assert sorted(r.seq for r in numbered.collect()) == list(range(1, 501))
+
+
+def test_only_common_sequences_are_stored(spark, monkeypatch):
+    stored = []
+
+    def checkpoint(df):
+        out = session.checkpoint(df)
+        stored.append((out.columns, out.count()))
+        return out
+
+    monkeypatch.setattr(sequences, "checkpoint", checkpoint)
+    # All 20 customers buy A to E, but each in an order of days of their own; only A before Z is common.
+    rows = [(f"C{c}", p, "pos", 1 + (c * (i + 1)) % 7, 9) for c in range(20) for i, p in enumerate("BCDE")]
+    rows += [(f"C{c}", p, "pos", day, 9) for c in range(20) for p, day in (("A", 0), ("Z", 9))]
+    found = sequences.purchase_sequences(sales(spark, rows), 1.0)
+    common = {tuple(r.products) for r in found.collect()}
+    assert ("A", "Z") in common
+    pairs = sum(len(s) == 2 for s in common)
+    first = next(n for columns, n in stored if "_day" in columns)
+    assert first == 20 * pairs
