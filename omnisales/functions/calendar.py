Parse a sale time once to tell whether a header arrived late

Symptom: late_arrivals took 1883 seconds of JVM CPU and 84 of garbage collection per GB of input, nearly all in the stage that reads the headers.
Evidence: its filter repeated the parse of the sale time for the year, month, day, hour, minute and second, and each parse matched the text with seven regular expressions.
Fix: the text is matched once and cast; reading the time as UTC and the test for late rows use it once. Null, malformed and impossible times give null as before.
Effect: at 1 GB of input CPU 1910 -> 191 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 97 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11044 -> 497 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 252 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1354 -> 181 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 67 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The one accepted sale-time layout, yyyy-MM-dd HH:mm:ss, as a regular expression.
-SALE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
+SALE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,23 +24,18 @@ def sale_time(text: Column | str) -> Column:
     The text is trimmed of blanks and must read exactly ``yyyy-MM-dd HH:mm:ss``;
     any other layout or an impossible value (month 13, 30 February, hour 24, second 60)
     gives null. The parse never raises, whatever the session's ANSI setting.
-    """
-    t = F.trim(_col(text))
-    ok = t.rlike(SALE_TIME_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, SALE_TIME_PATTERN, i).cast("int")
 
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
-    return F.when(ok, ts)
+    The text is matched only once, as a filter on the sale time parses it again for every use.
+    """
+    return F.regexp_extract(F.trim(_col(text)), SALE_TIME_PATTERN, 0).try_cast("timestamp_ntz")
 
 
 def as_utc_instant(ntz: Column | str) -> Column:
-    """Read a zoneless timestamp as a UTC wall-clock time and return the instant."""
-    c = _col(ntz)
-    return F.make_timestamp_ltz(
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c), F.lit("UTC")
-    )
+    """Read a zoneless timestamp as a UTC wall-clock time and return the instant.
+
+    The timestamp is used once here, as a filter computes it again for every use.
+    """
+    return F.concat(_col(ntz).cast("string"), F.lit("+00:00")).cast("timestamp")
 
 
 def sale_date(ts: Column | str) -> Column:

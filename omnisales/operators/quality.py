@@ -202,9 +202,8 @@ def is_late(sale_time: Column, received_at: Column, hours: int = LATE_AFTER_HOUR
 
 
 def late_arrivals(orders: DataFrame, pos: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
-    """Distinct header rows received more than ``hours`` after their sale time."""
-    rows = header_arrivals(orders, pos).where(F.col("sale_time").isNotNull())
-    late = rows.where(is_late(F.col("sale_time"), F.col("received_at"), hours))
+    """Distinct header rows received more than ``hours`` after their sale time; without one, none is late."""
+    late = header_arrivals(orders, pos).where(is_late(F.col("sale_time"), F.col("received_at"), hours))
     return late.select(
         "channel", "id", "sale_time", "received_at",
         arrival_delay_seconds(F.col("sale_time"), F.col("received_at")).alias("delay_seconds"),

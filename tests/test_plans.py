@@ -40,6 +40,20 @@ def test_headers_without_lines_needs_no_join_and_keeps_null_ids(spark):
     )
 
 
+def test_late_arrivals_parse_a_sale_time_once_to_compare_it(spark):
+    at = lambda day, hour=0, second=0: dt.datetime(2024, 3, day, hour, 0, second, tzinfo=dt.timezone.utc)
+    rows = [("a", " 2024-03-10 02:00:00 ", at(12, 2)), ("b", "2024-03-10 02:00:00", at(12, 2, 1)), ("b", "2024-03-10 02:00:00", at(12, 2, 1)),
+            ("c", "2024-02-30 02:00:00", at(12)), ("d", "", at(12)), ("e", None, at(12)), ("f", "2024-03-10 02:00:00", None),
+            (None, "2024-03-01 00:00:00\n", at(12)), ("g", "2024-03-01T00:00:00", at(12))]
+    orders = spark.createDataFrame(rows, "order_id string, order_date string, received_at timestamp")
+    late = quality.late_arrivals(orders, orders.selectExpr("order_id transaction_id", "order_date transaction_date", "received_at").limit(0))
+    condition = next(line for line in late._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Filter" in line)
+    assert condition.count("regexp") == 1
+    assert {(r.id, r.sale_time, r.delay_seconds) for r in late.collect()} == {
+        ("b", dt.datetime(2024, 3, 10, 2), 172801), (None, dt.datetime(2024, 3, 1), 950400)}
+    assert late.count() == 2
+
+
 def test_rollup_counts_a_transaction_once_a_subtotal_without_keeping_its_id(spark):
     day = lambda year, month: dt.date(year, month, 1)
     rows = [("t", "pos", day(2024, 1)), ("t", "pos", day(2024, 1)), ("t", "pos", day(2024, 2)), ("t", "pos", day(2025, 1)),
