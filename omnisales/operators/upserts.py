@@ -13,7 +13,7 @@ file name, then line number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from omnisales.sources.till_feed import file_received_at
@@ -61,13 +61,19 @@ def merge_store_transactions(table: DataFrame, feed: DataFrame) -> DataFrame:
     rows are made distinct; each id present in the feed is replaced by its
     feed record with the greatest (file_name, line_no). Feed records without a
     transaction id carry no key and are left out.
+
+    The table is shuffled and sorted once, by id: equal rows then follow each
+    other, and the join with the feed needs the same order.
     """
     rest = [c for c in POS_COLUMNS if c != "transaction_id"]
     stamped = feed_records_with_arrival(feed).where(F.col("transaction_id").isNotNull())
     newest = stamped.groupBy("transaction_id").agg(
         F.max(F.struct("file_name", "line_no", *rest)).alias("_v")
     ).select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in rest])
-    kept = table.select(*POS_COLUMNS).distinct().join(newest.select("transaction_id"), "transaction_id", "left_anti")
+    copies = Window.partitionBy(*POS_COLUMNS).orderBy("transaction_id")
+    rows = table.select(*POS_COLUMNS).repartition("transaction_id").withColumn("_copy", F.row_number().over(copies))
+    unique = rows.where(F.col("_copy") == 1).select(*POS_COLUMNS)
+    kept = unique.join(newest.select("transaction_id"), "transaction_id", "left_anti")
     return kept.unionByName(newest.select(*POS_COLUMNS))
 
 

@@ -102,3 +102,25 @@ def test_long_identity_chain_settles(spark):
     df = spark.createDataFrame(records, "customer_id string, email string")
     got = identities.resolve_customer_identities(df).collect()
     assert {r.customer_id: (r.entity_id, r.group_size) for r in got} == union_find(records)
+
+
+def test_store_transactions_are_shuffled_once_to_drop_repeats_and_apply_the_feed(spark):
+    at = dt.datetime(2025, 1, 2)
+    row = lambda i, method="cash", total=5.0: (i, "pos", None, "2025-01-01 10:00:00", method, total, 1, "Lyon", at)
+    table = [row("a"), row("a"), row("a", "card"), row("b"), row("b", None, None), row("b", None, None), row(None), row(None), row(None, "card"), row("c")]
+    fed = [("c", "till/store_01/2025-01-03/a.csv", 2), ("d", "till/store_01/2025-01-03/a.csv", 3), (None, "till/store_01/2025-01-03/a.csv", 4)]
+    feed = spark.createDataFrame(fed, "transaction_id string, file_name string, line_no long").selectExpr(
+        "*", "'pos' source", "'C1' customer_id", "'2025-01-03 10:00:00' transaction_date", "'card' payment_method", "2D total_amount",
+        "1L num_items", "'Rome' store_location")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = upserts.merge_store_transactions(spark.createDataFrame(table, RAW_SCHEMAS["pos_transactions"]), feed)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        got = [(r.transaction_id, r.payment_method, r.total_amount) for r in merged.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 3  # the table, the ids of the feed and its records
+    want = [("a", "cash", 5.0), ("a", "card", 5.0), ("b", "cash", 5.0), ("b", None, None), (None, "cash", 5.0), (None, "card", 5.0),
+            ("c", "card", 2.0), ("d", "card", 2.0)]
+    assert sorted(got, key=str) == sorted(want, key=str)
